@@ -87,11 +87,11 @@ def previous_row(rows: DataFrame, keys: list[str], ts: str, values: list[str]) -
     )
     wd = Window.partitionBy(*keys).orderBy(day)
     carried = last_of_day.select(*keys, day, F.lag("_last").over(wd).alias("_carry"))
-    joined = local.join(carried, [*keys, day], "inner")
-    first_of_day = F.col("previous_ts").isNull()
+    joined = local.join(carried, [*keys, day], "inner").withColumn("_first", F.col("previous_ts").isNull())
+    first_of_day = F.col("_first")
     out = joined.withColumn("previous_ts", F.when(first_of_day, F.col("_carry.t")).otherwise(F.col("previous_ts")))
     for v in values:
         out = out.withColumn(
             f"previous_{v}", F.when(first_of_day, F.col(f"_carry.{v}")).otherwise(F.col(f"previous_{v}"))
         )
-    return out.drop(day, "_carry")
+    return out.drop(day, "_carry", "_first")

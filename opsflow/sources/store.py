@@ -2,8 +2,9 @@
 
 Publishing rewrites one pointer file by an atomic rename, so readers see the old version or the new one, never
 a mix, and a job that dies before publishing changes nothing. One writer per table, as for a scheduled job.
-A version folder may hold several parts (for example a mirrored table and its cursor rows) that are committed
-together. Old versions are kept; pruning them is a separate housekeeping step.
+A table is a set of named parts (for example mirrored tables and their cursor rows); a commit writes only the
+parts it changes and publishes a pointer naming the current folder of every part, so parts committed together
+appear together. Old versions are kept; pruning them is a separate housekeeping step.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(conf), jvm
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The published version folder name of the table at ``root``, or None when nothing is published."""
+def _pointer(spark: SparkSession, root: str) -> dict | None:
     fs, jvm = _fs(spark, root)
     pointer = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
     if not fs.exists(pointer):
@@ -35,33 +35,51 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     stream = fs.open(pointer)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine())["version"]
+        return json.loads(reader.readLine())
     finally:
         stream.close()
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The published version of the table at ``root``, or None when nothing is published."""
+    pointer = _pointer(spark, root)
+    return None if pointer is None else pointer["version"]
+
+
+def parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Published part names and their folders relative to ``root``."""
+    pointer = _pointer(spark, root)
+    return {} if pointer is None else dict(pointer["parts"])
+
+
+def has_part(spark: SparkSession, root: str, part: str) -> bool:
+    return part in parts(spark, root)
+
+
 def exists(spark: SparkSession, root: str) -> bool:
     return current_version(spark, root) is not None
 
 
 def read(spark: SparkSession, root: str, part: str = "data") -> DataFrame:
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no published version at {root}")
-    return spark.read.parquet(f"{root}/{version}/{part}")
+    folders = parts(spark, root)
+    if part not in folders:
+        raise FileNotFoundError(f"no published part {part!r} at {root}")
+    return spark.read.parquet(f"{root}/{folders[part]}")
 
 
-def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> str:
-    """Write every part into a new version folder, then publish that version in one atomic step."""
+def commit(spark: SparkSession, root: str, changed: dict[str, DataFrame]) -> str:
+    """Write the changed parts into a new version folder, then publish all parts in one atomic step."""
     version = f"v-{uuid.uuid4().hex}"
-    for name, df in parts.items():
+    folders = parts(spark, root)
+    for name, df in changed.items():
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
+        folders[name] = f"{version}/{name}"
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(json.dumps({"version": version}) + "\n", "utf-8"))
+        out.write(bytearray(json.dumps({"version": version, "parts": folders}) + "\n", "utf-8"))
     finally:
         out.close()
     target = Path(f"{root}/{POINTER}")

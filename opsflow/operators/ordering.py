@@ -22,16 +22,30 @@ def gap_sessions(rows: DataFrame, keys: list[str], ts: str, gap_seconds: int) ->
     per gap of the key's time span, however many rows the key holds. Returns ``keys``, ``session_start``,
     ``session_end`` and ``requests`` (rows in the session).
     """
-    gap_us = gap_seconds * 1_000_000
-    buckets = rows.groupBy(*keys, F.floor(epoch_micros(F.col(ts)) / F.lit(gap_us)).alias("_bucket")).agg(
+    return stitch_sessions(bucket_summaries(rows, keys, ts, gap_seconds), keys, gap_seconds)
+
+
+def bucket_number(ts: Column, gap_seconds: int) -> Column:
+    return F.floor(epoch_micros(ts) / F.lit(gap_seconds * 1_000_000))
+
+
+def bucket_summaries(rows: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> DataFrame:
+    """One row per (key, bucket): first and last time and the row count (a map-side-combined aggregation)."""
+    return rows.groupBy(*keys, bucket_number(F.col(ts), gap_seconds).alias("_bucket")).agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
+
+
+def stitch_sessions(summaries: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Sessions from bucket summaries (``_bucket, _first, _last, _rows``): a bucket opens a new session when its
+    first time lies more than the gap after the previous bucket's last time."""
+    gap_us = gap_seconds * 1_000_000
     w = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last").over(w)
     starts = F.when(
         prev_last.isNull() | ((epoch_micros(F.col("_first")) - epoch_micros(prev_last)) > F.lit(gap_us)), 1
     ).otherwise(0)
-    numbered = buckets.withColumn("_new", starts).withColumn(
+    numbered = summaries.withColumn("_new", starts).withColumn(
         "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return numbered.groupBy(*keys, "_session").agg(

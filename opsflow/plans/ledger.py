@@ -229,3 +229,7 @@ SELECT CAST(id AS BIGINT) AS id, database_name, table_name, is_exists_id, max_id
        list_of_column, last_sync_at
 FROM sync_cursors
 """
+
+MIRROR_STREAM_SQL = """
+SELECT id, amount, date_modified FROM ledger
+"""

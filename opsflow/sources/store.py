@@ -67,19 +67,41 @@ def read(spark: SparkSession, root: str, part: str = "data") -> DataFrame:
     return spark.read.parquet(f"{root}/{folders[part]}")
 
 
-def commit(spark: SparkSession, root: str, changed: dict[str, DataFrame]) -> str:
-    """Write the changed parts into a new version folder, then publish all parts in one atomic step."""
+def meta(spark: SparkSession, root: str) -> dict:
+    """Small facts published with the last commit (for example the last committed micro-batch id)."""
+    pointer = _pointer(spark, root)
+    return {} if pointer is None else dict(pointer.get("meta", {}))
+
+
+def commit(
+    spark: SparkSession,
+    root: str,
+    changed: dict[str, DataFrame],
+    partitioned: tuple[DataFrame, str, list] | None = None,
+    meta_values: dict | None = None,
+) -> str:
+    """Write the changed parts into a new version folder, then publish all parts in one atomic step.
+
+    ``partitioned=(df, column, values)`` writes ``df`` once, split by ``column``, and publishes each written
+    value as its own part ``column=value``; parts of values not written keep their earlier folders.
+    """
     version = f"v-{uuid.uuid4().hex}"
     folders = parts(spark, root)
     for name, df in changed.items():
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
         folders[name] = f"{version}/{name}"
+    if partitioned is not None:
+        df, column, values = partitioned
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{root}/{version}/data")
+        written = set(values)
+        for value in written:
+            folders[f"{column}={value}"] = f"{version}/data/{column}={value}"
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(json.dumps({"version": version, "parts": folders}) + "\n", "utf-8"))
+        out.write(bytearray(json.dumps({"version": version, "parts": folders, "meta": meta_values or meta(spark, root)}) + "\n", "utf-8"))
     finally:
         out.close()
     target = Path(f"{root}/{POINTER}")
@@ -92,6 +114,15 @@ def commit(spark: SparkSession, root: str, changed: dict[str, DataFrame]) -> str
     return version
 
 
+def read_parts(spark: SparkSession, root: str, prefix: str, schema=None) -> DataFrame | None:
+    """All published parts whose name starts with ``prefix``, read as one DataFrame (None when there are none)."""
+    paths = [f"{root}/{folder}" for name, folder in sorted(parts(spark, root).items()) if name.startswith(prefix)]
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
+
+
 def replace_table(spark: SparkSession, root: str, df: DataFrame) -> str:
     """Create or replace the table at ``root`` with ``df`` in one step."""
     return commit(spark, root, {"data": df})

@@ -124,6 +124,8 @@ def run_mirror_cycle(
     ``cap`` (default 100,000) lowest changed keys when an id mark is set and lets the marks take the batch
     maxima, as the original job did.
     """
+    if mode == "monotonic" and cap is not None:
+        raise ValueError("a capped batch with monotonic cursors would skip the rows left past the cap")
     cursors_df = shape(load_cursors(spark, store_root, initial_cursors), CURSOR_COLUMNS)
     cursors = M.enabled_cursors(cursors_df, set(sources))
     if mode == "compat" and cap is None:

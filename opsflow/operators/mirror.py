@@ -88,17 +88,20 @@ class Cursor:
         return F.col(self.key_column) > F.lit(self.max_id)
 
     def changed(self) -> Column:
-        """Strict comparisons on literal marks; a null change never matches."""
+        """Strict comparisons on literal marks, written so the whole predicate reaches the Parquet reader.
+
+        A null change time makes its comparison null, which a filter treats as false: it never matches.
+        """
         change = F.col(self.change_column) if self.change_column else None
         time_mark = self.values if self.values is not None else DEFAULT_TIME_MARK
         time_test = (change > F.lit(time_mark).cast("timestamp_ntz")) if change is not None else None
         rule = self.rule
         if rule in ("id_or_time", "id_or_default_time"):
-            return self.by_key() | F.coalesce(time_test, F.lit(False)) if time_test is not None else self.by_key()
+            return self.by_key() | time_test if time_test is not None else self.by_key()
         if rule == "id_only":
             return self.by_key()
         if rule == "time_only":
-            return F.coalesce(time_test, F.lit(False)) if time_test is not None else F.lit(True)
+            return time_test if time_test is not None else F.lit(True)
         return F.lit(True)
 
 
@@ -140,7 +143,7 @@ def changed_rows(sources: dict[str, DataFrame], cursors: list[Cursor], extra: li
         for c in group[1:]:
             any_changed = any_changed | c.changed()
         tags = F.array_compact(F.array(*[
-            F.when(c.changed(), F.struct(
+            F.when(F.coalesce(c.changed(), F.lit(False)), F.struct(
                 F.lit(c.id).cast("int").alias("cursor_id"),
                 F.col(c.key_column).cast("long").alias("key"),
                 (F.col(c.change_column).cast("timestamp_ntz") if c.change_column

@@ -58,13 +58,19 @@ def day_bucket(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
-def nearest_marked(rows: DataFrame, keys: list[str], ts: str, marked: Column) -> DataFrame:
+def nearest_marked(rows: DataFrame, keys: list[str], ts: str, marked: Column, distinct: bool = False) -> DataFrame:
     """Add ``prev_marked`` and ``next_marked``: the latest marked ``ts`` strictly before each row and the earliest
     strictly after it, within the same key. Works per ``(key, day)`` and then carries marks across days.
+
+    Rows are laid out by ``(key, day)`` once; with ``distinct`` the rows equal in ``(key, ts)`` are collapsed in
+    that same layout, and the windows and day summaries reuse it, so the rows move through one shuffle.
     """
     mark_ts = F.when(marked, F.col(ts))
     day = "_day"
-    base = rows.withColumn(day, day_bucket(ts)).withColumn("_mark_ts", mark_ts)
+    base = rows.withColumn(day, day_bucket(ts)).repartition(*keys, day)
+    if distinct:
+        base = base.dropDuplicates([*keys, day, ts])
+    base = base.withColumn("_mark_ts", mark_ts)
     w = Window.partitionBy(*keys, day).orderBy(ts)
     local = base.withColumn(
         "_local_prev", F.max("_mark_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -43,20 +43,18 @@ def outages(probes: DataFrame) -> DataFrame:
     (:func:`nearest_marked`), so no task orders all probes of one database. The connected probe after the run
     is its recovery; the most frequent error number wins, ties to the lowest.
     """
-    marked = nearest_marked(probes.select("db", "probe_ts", "errno"), ["db"], "probe_ts", F.col("errno").isNull())
+    marked = nearest_marked(
+        probes.select("db", "probe_ts", "errno"), ["db"], "probe_ts", F.col("errno").isNull(), distinct=True
+    )
     failed = marked.where(F.col("errno").isNotNull()).withColumn(
         "_run", F.coalesce(F.col("prev_marked"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
     )
-    per_errno = failed.groupBy("db", "_run", "errno").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("probe_ts").alias("_start"), F.max("probe_ts").alias("_end"),
-        F.min("next_marked").alias("_recovered"),
-    )
-    return per_errno.groupBy("db", "_run").agg(
-        F.min("_start").alias("start_ts"),
-        F.max("_end").alias("end_ts"),
-        F.sum("_n").alias("failed_probes"),
-        F.min("_recovered").alias("recovered_ts"),
-        F.max_by("errno", F.struct(F.col("_n"), -F.col("errno"))).alias("main_errno"),
+    return failed.groupBy("db", "_run").agg(
+        F.min("probe_ts").alias("start_ts"),
+        F.max("probe_ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("failed_probes"),
+        F.min("next_marked").alias("recovered_ts"),
+        F.mode("errno", True).alias("main_errno"),
     ).drop("_run")
 
 

@@ -34,7 +34,7 @@ def database_status_alert(spark: SparkSession, base_dir: str) -> DataFrame:
 def outage_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive failed probes with start, end, length and recovery."""
     return shape(
-        P.outages(_probes(spark, base_dir)),
+        P.outages(read_table(spark, base_dir, "probes")),
         "db string, start_ts timestamp_ntz, end_ts timestamp_ntz, failed_probes bigint, recovered_ts timestamp_ntz, "
         "main_errno int",
     )

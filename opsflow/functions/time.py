@@ -49,12 +49,6 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Fractional seconds since 1970-01-01 of a zone-less timestamp."""
-    ts = col(ts)
-    return epoch_micros(ts).cast("double") / F.lit(float(MICROS_PER_SECOND))
-
-
 def floor_minutes(ts: Column, minutes: int) -> Column:
     """Round a zone-less timestamp down to the grid of ``minutes`` (a divisor of 60 or a multiple of 60 up to a day)."""
     ts = col(ts)
@@ -77,12 +71,6 @@ def to_utc_instant(ts: Column) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
-def instant_epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of an instant (``timestamp``)."""
-    ts = col(ts)
-    return F.unix_micros(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date in UTC of an instant, independent of the session zone."""
     ts = col(ts)
@@ -104,10 +92,3 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     later = col(later)
     earlier = col(earlier)
     return (epoch_micros(later) - epoch_micros(earlier)).cast("double") / F.lit(float(MICROS_PER_SECOND))
-
-
-def instant_seconds_between(later: Column, earlier: Column) -> Column:
-    """Fractional seconds from ``earlier`` to ``later``, both instants."""
-    later = col(later)
-    earlier = col(earlier)
-    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(float(MICROS_PER_SECOND))

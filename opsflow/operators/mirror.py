@@ -175,6 +175,11 @@ def capped_batch_bound(changed_keys: DataFrame, cap: int = BATCH_CAP) -> Column
     return changed_keys.select("key").orderBy("key").limit(cap).agg(F.max("key")).scalar()
 
 
+def key_bucket(key: str, buckets: int) -> Column:
+    """Stable hash bucket of a key, for tables stored as independently rewritable buckets."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Batch rows replace target rows with the same key; other target rows stay; deletes never propagate."""
     return target.join(batch.select(key), key, "left_anti").unionByName(batch)

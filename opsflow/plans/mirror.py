@@ -19,7 +19,7 @@ from opsflow.operators import mirror as M
 from opsflow.session import scratch_dir
 from opsflow.sources import store
 from opsflow.sources.files import read_delimited, write_delimited
-from opsflow.sources.tables import SCHEMAS, SYNC_CURSORS, read_table
+from opsflow.sources.tables import SYNC_CURSORS, read_table
 
 NOW = "2024-03-31 00:00:00"
 SOURCE_TABLES = ("ledger", "access_log", "payments")
@@ -117,9 +117,13 @@ def run_mirror_cycle(
     now: str = NOW,
     mode: str = "monotonic",
     cap: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """One mirror cycle for every enabled cursor; returns the committed cursor report.
 
+    Targets are stored in ``buckets`` key buckets (size them so one bucket stays around a gigabyte); a cycle
+    reads and rewrites only the buckets its batch touches.
+
     ``mode="monotonic"`` reads every changed row and never moves a mark back. ``mode="compat"`` reads the
     ``cap`` (default 100,000) lowest changed keys when an id mark is set and lets the marks take the batch
     maxima, as the original job did.
@@ -131,7 +135,7 @@ def run_mirror_cycle(
     if mode == "compat" and cap is None:
         cap = M.BATCH_CAP
     staging = f"{store_root}/_staging/{uuid.uuid4().hex}"
-    marks, targets = [], {}
+    marks, targets = [], []
     for c in cursors:
         src = sources[c.source_table]
         rows = src.where(c.changed())
@@ -146,19 +150,24 @@ def run_mirror_cycle(
             F.count(F.lit(1)).alias("batch_rows"), F.max(F.col(c.key_column).cast("long")).alias("max_key"),
             F.max(change).alias("max_change"),
         ).select(F.lit(c.id).cast("int").alias("cursor_id"), "*"))
-        part = "target_" + c.target
-        old = store.read(spark, store_root, part) if store.has_part(spark, store_root, part) else staged.limit(0)
-        targets[part] = M.upsert(old, staged, c.key_column)
+        prefix = f"target_{c.target}/"
+        keyed = staged.withColumn("bucket", M.key_bucket(c.key_column, buckets))
+        touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
+        old = store.read_parts(spark, store_root, prefix, names={f"{prefix}bucket={b}" for b in touched})
+        if old is None:
+            merged = keyed
+        else:
+            merged = M.upsert(old.withColumn("bucket", M.key_bucket(c.key_column, buckets)), keyed, c.key_column)
+        targets.append((prefix, merged, "bucket", touched))
     mark_df = marks[0] if marks else spark.createDataFrame(
         [], "cursor_id int, batch_rows bigint, max_key bigint, max_change timestamp_ntz")
     for m in marks[1:]:
         mark_df = mark_df.unionByName(m)
     report = M.advance_cursors(cursors_df, mark_df, now, mode)
     store.commit(spark, store_root, {
-        **targets,
         "cursors": shape(report, CURSOR_COLUMNS),
         "report": shape(report, REPORT_COLUMNS),
-    })
+    }, partitioned=targets)
     write_delimited(store.read(spark, store_root, "cursors"), f"{store_root}/{CURSOR_BACKUP}")
     return store.read(spark, store_root, "report")
 
@@ -179,9 +188,9 @@ def mirror_sync_compat(spark: SparkSession, base_dir: str, store_root: str | Non
     return shape(report, REPORT_COLUMNS)
 
 
-def mirror_target(spark: SparkSession, store_root: str, database_name: str, table_name: str) -> DataFrame:
-    """The committed state of one mirrored target."""
-    return store.read(spark, store_root, "target_" + f"{database_name}.{table_name}".lower())
+def mirror_target(spark: SparkSession, store_root: str, database_name: str, table_name: str) -> DataFrame | None:
+    """The committed state of one mirrored target (None before its first commit)."""
+    return store.read_parts(spark, store_root, "target_" + f"{database_name}.{table_name}".lower() + "/")
 
 
 def upsert_with_origin(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,10 +53,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that driver-side Python can open a local path."""
     return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder (only for ``file:`` or plain paths; cluster stores create folders on write)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

@@ -77,25 +77,24 @@ def commit(
     spark: SparkSession,
     root: str,
     changed: dict[str, DataFrame],
-    partitioned: tuple[DataFrame, str, list] | None = None,
+    partitioned: list[tuple[str, DataFrame, str, list]] | None = None,
     meta_values: dict | None = None,
 ) -> str:
     """Write the changed parts into a new version folder, then publish all parts in one atomic step.
 
-    ``partitioned=(df, column, values)`` writes ``df`` once, split by ``column``, and publishes each written
-    value as its own part ``column=value``; parts of values not written keep their earlier folders.
+    Each ``(prefix, df, column, values)`` in ``partitioned`` writes ``df`` once, split by ``column``, and
+    publishes each written value as its own part ``<prefix>column=value``; values not written keep their
+    earlier folders, so a commit rewrites only the buckets it touches.
     """
     version = f"v-{uuid.uuid4().hex}"
     folders = parts(spark, root)
     for name, df in changed.items():
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
         folders[name] = f"{version}/{name}"
-    if partitioned is not None:
-        df, column, values = partitioned
-        df.write.mode("errorifexists").partitionBy(column).parquet(f"{root}/{version}/data")
-        written = set(values)
-        for value in written:
-            folders[f"{column}={value}"] = f"{version}/data/{column}={value}"
+    for i, (prefix, df, column, values) in enumerate(partitioned or []):
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{root}/{version}/split-{i}")
+        for value in set(values):
+            folders[f"{prefix}{column}={value}"] = f"{version}/split-{i}/{column}={value}"
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
@@ -114,9 +113,12 @@ def commit(
     return version
 
 
-def read_parts(spark: SparkSession, root: str, prefix: str, schema=None) -> DataFrame | None:
-    """All published parts whose name starts with ``prefix``, read as one DataFrame (None when there are none)."""
-    paths = [f"{root}/{folder}" for name, folder in sorted(parts(spark, root).items()) if name.startswith(prefix)]
+def read_parts(spark: SparkSession, root: str, prefix: str, schema=None, names: set[str] | None = None
+               ) -> DataFrame | None:
+    """Published parts whose name starts with ``prefix`` (and is in ``names`` when given), read as one
+    DataFrame; None when there are none."""
+    paths = [f"{root}/{folder}" for name, folder in sorted(parts(spark, root).items())
+             if name.startswith(prefix) and (names is None or name in names)]
     if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsflow.operators.mirror import key_bucket
 from opsflow.sources import store
 
 OLDEST = "0001-01-01 00:00:00"
@@ -23,10 +24,6 @@ def newest_versions(rows: DataFrame, key: str, change_col: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_v")).select("_v.*")
 
 
-def key_bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def mirror_stream(changes: DataFrame, store_root: str, checkpoint: str, key: str = "id",
                   change_col: str = "date_modified", buckets: int = 16, once: bool = True) -> StreamingQuery:
     """Start the continuous mirror of ``changes`` into the versioned store at ``store_root``."""
@@ -39,17 +36,17 @@ def mirror_stream(changes: DataFrame, store_root: str, checkpoint: str, key: str
         newest = newest.persist()
         touched = sorted(r[0] for r in newest.select("bucket").distinct().collect())
         if touched:
-            old = store.read_parts(spark, store_root, "bucket=", schema=None)
+            old = store.read_parts(spark, store_root, "bucket=", names={f"bucket={b}" for b in touched})
             merged = newest
             if old is not None:
-                old_rows = old.withColumn("bucket", key_bucket(key, buckets)).where(F.col("bucket").isin(touched))
+                old_rows = old.withColumn("bucket", key_bucket(key, buckets))
                 merged = newest_versions(old_rows.unionByName(newest), key, change_col)
             marks = newest.agg(F.max(key).alias("max_key"), F.max(change_col).alias("max_change"))
             if store.has_part(spark, store_root, "cursor"):
                 prev = store.read(spark, store_root, "cursor")
                 marks = marks.unionByName(prev).agg(F.max("max_key").alias("max_key"),
                                                     F.max("max_change").alias("max_change"))
-            store.commit(spark, store_root, {"cursor": marks}, partitioned=(merged, "bucket", touched),
+            store.commit(spark, store_root, {"cursor": marks}, partitioned=[("", merged, "bucket", touched)],
                          meta_values={"batch_id": batch_id})
         newest.unpersist()
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from opsflow.operators import mirror as M
-from opsflow.plans.mirror import CURSOR_BACKUP, run_mirror_cycle
+from opsflow.plans.mirror import CURSOR_BACKUP, mirror_target, run_mirror_cycle
 from opsflow.sources import store
 from opsflow.sources.tables import SYNC_CURSORS
 
@@ -54,7 +54,7 @@ def test_compat_cap_reads_the_rest_next_time(spark, tmp_path):
     second = cycle(spark, root, src, cursors(spark, 3, 30), "compat", cap=2)
     assert first == (2, (2, minutes(50)))
     assert second == (1, (3, minutes(45)))
-    target = store.read(spark, root, "target_db.src")
+    target = mirror_target(spark, root, "db", "src")
     assert sorted(r.id for r in target.collect()) == [1, 2, 3]
     with pytest.raises(ValueError):
         cycle(spark, str(tmp_path / "bad"), src, cursors(spark, 3, 30), "monotonic", cap=2)
@@ -72,7 +72,7 @@ def test_source_delete_stays_in_target_and_cursor_restores_from_csv(spark, tmp_p
     root = str(tmp_path / "d")
     cycle(spark, root, source(spark, [(1, 10), (2, 20)]), cursors(spark, None, None), "monotonic")
     cycle(spark, root, source(spark, [(2, 20), (3, 30)]), None, "monotonic")
-    assert sorted(r.id for r in store.read(spark, root, "target_db.src").collect()) == [1, 2, 3]
+    assert sorted(r.id for r in mirror_target(spark, root, "db", "src").collect()) == [1, 2, 3]
     backup = spark.read.option("header", "true").csv(f"{root}/{CURSOR_BACKUP}")
     assert backup.count() == 1
 

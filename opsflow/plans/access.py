@@ -80,7 +80,7 @@ def transfer_hours(access: DataFrame, archive_path: str, start=None, end=None) -
         rows = rows.where(F.col("date_created") < F.lit(end).cast("timestamp_ntz"))
     tagged = A.hourly_transfer(rows)
     (
-        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        tagged.hint("rebalance", "hour_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("hour_start").parquet(archive_path)
     )
     return A.purge_candidates(access, tagged)
@@ -174,7 +174,7 @@ def write_hourly_export(access: DataFrame, export_path: str) -> None:
     """Write one headed CSV folder per hourly file; a rewrite of an hour replaces that hour only."""
     rows = hourly_export_rows(access).drop("file_start", "file_end")
     (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
+        rows.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
         .partitionBy("file_name").csv(export_path)
     )
 

@@ -125,7 +125,7 @@ def voucher_revenue_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_voucher_revenue(ledger: DataFrame, table_path: str, as_of: str, delta_days: int = -5) -> None:
     """Rewrite the days ``[as_of + delta_days, as_of]`` of the revenue table, leaving other days in place."""
     (
-        L.voucher_revenue(ledger, as_of=as_of, delta_days=delta_days)
+        L.voucher_revenue(ledger, as_of=as_of, delta_days=delta_days).hint("rebalance", "day")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
     )
 

@@ -85,6 +85,8 @@ def write_documents(df: DataFrame, path: str, key: str, partition_by: list[str]
     """
     others = [c for c in df.columns if c != key and c not in (partition_by or [])]
     docs = df.select(F.col(key).alias("_id"), *others, *(partition_by or []))
+    if partition_by:
+        docs = docs.hint("rebalance", *partition_by)
     writer = docs.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -92,7 +92,8 @@ def commit(
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
         folders[name] = f"{version}/{name}"
     for i, (prefix, df, column, values) in enumerate(partitioned or []):
-        df.write.mode("errorifexists").partitionBy(column).parquet(f"{root}/{version}/split-{i}")
+        df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(
+            f"{root}/{version}/split-{i}")
         for value in set(values):
             folders[f"{prefix}{column}={value}"] = f"{version}/split-{i}/{column}={value}"
     fs, jvm = _fs(spark, root)

@@ -42,25 +42,26 @@ def first_drink_lines(responses: DataFrame) -> DataFrame:
 def combined_feed(lines: DataFrame) -> DataFrame:
     """Info lines, then instruction lines, each in (fetched_at, response_id) order, numbered from 1.
 
-    The numbering is a global order, computed as a range-partitioned sort followed by per-partition offsets
-    (``row_number`` inside each sorted partition plus the sizes of the partitions before it), so no single task
-    holds the whole feed.
+    The numbering is a global order, computed as a range-partitioned sort followed by per-partition offsets:
+    ``row_number`` inside each sorted partition plus the row counts of the partitions before it. Only those
+    counts (one per partition) reach the driver, so no single task holds the whole feed.
     """
     parts = lines.select(F.lit(0).alias("_p"), F.lit("info").alias("part"), "fetched_at", "response_id",
                          F.col("info_line").alias("line")).unionByName(
         lines.select(F.lit(1).alias("_p"), F.lit("instructions").alias("part"), "fetched_at", "response_id",
                      F.col("instruction_line").alias("line")))
-    ordered = parts.repartitionByRange("_p", "fetched_at", "response_id").sortWithinPartitions(
-        "_p", "fetched_at", "response_id")
-    with_pid = ordered.withColumn("_part", F.spark_partition_id())
-    local = with_pid.withColumn(
-        "_i", F.row_number().over(Window.partitionBy("_part").orderBy("_p", "fetched_at", "response_id"))
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0))
-    ).select("_part", "_off")
-    return local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_off") + F.col("_i")).alias("seq"), "part", "line"
+    order = ["_p", "fetched_at", "response_id"]
+    ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_part", F.spark_partition_id()).persist()
+    sizes = sorted((r["_part"], r["count"]) for r in ordered.groupBy("_part").count().collect())
+    offsets, running = {}, 0
+    for part, count in sizes:
+        offsets[part] = running
+        running += count
+    offset_map = F.create_map(*[x for kv in offsets.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]) if offsets \
+        else F.create_map().cast("map<int,bigint>")
+    local = ordered.withColumn("_i", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    return local.select(
+        (F.coalesce(F.element_at(offset_map, F.col("_part")), F.lit(0)) + F.col("_i")).cast("long").alias("seq"),
+        "part", "line",
     )

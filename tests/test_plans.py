@@ -1,8 +1,6 @@
 """Physical plans of every job: no Python in the hot path, no cartesian or nested-loop joins, no window over
 the whole data set, and cursor and range filters pushed into the Parquet scan."""
 
-import re
-
 import pytest
 
 from opsflow.plans import access, files, hosts, ledger, lineage, mirror, probes, retention, sessions
@@ -20,12 +18,31 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def global_windows(plan: str) -> list[str]:
+    """Window operators printed with two bracket groups (functions, order) have no partition keys."""
+    found = []
+    for line in plan.splitlines():
+        text = line.split("Window [", 1)
+        if len(text) < 2 or "WindowGroupLimit" in line:
+            continue
+        groups, depth = 0, 0
+        for ch in "[" + text[1]:
+            if ch in "[(":
+                groups += depth == 0 and ch == "["
+                depth += 1
+            elif ch in "])":
+                depth -= 1
+        if groups == 2:
+            found.append(line)
+    return found
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_plan_shape(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     for op in FORBIDDEN:
         assert op not in plan, op
-    assert not re.search(r"Window \[.*\], \[\], \[", plan), "window over the whole data set"
+    assert not global_windows(plan), "window over the whole data set"
 
 
 def test_cursor_marks_reach_the_scan(spark, small_dir):
@@ -48,4 +65,6 @@ def test_window_check_detects_a_global_window(spark):
     from pyspark.sql import functions as F
 
     plan = plan_of(spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id"))))
-    assert re.search(r"Window \[.*\], \[\], \[", plan)
+    assert global_windows(plan)
+    keyed = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not global_windows(plan_of(keyed))

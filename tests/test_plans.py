@@ -19,20 +19,30 @@ def plan_of(df) -> str:
 
 
 def global_windows(plan: str) -> list[str]:
-    """Window operators printed with two bracket groups (functions, order) have no partition keys."""
+    """Window operators without partition keys.
+
+    A window prints as ``Window [functions], [partition keys], [ordering]``; an empty part is left out, so two
+    groups whose second one is an ordering (ASC/DESC), or a single group, mean no partition keys.
+    """
     found = []
     for line in plan.splitlines():
         text = line.split("Window [", 1)
         if len(text) < 2 or "WindowGroupLimit" in line:
             continue
-        groups, depth = 0, 0
+        groups, depth, current = [], 0, ""
         for ch in "[" + text[1]:
+            if depth == 0 and ch == "[":
+                current = ""
             if ch in "[(":
-                groups += depth == 0 and ch == "["
                 depth += 1
             elif ch in "])":
                 depth -= 1
-        if groups == 2:
+                if depth == 0 and ch == "]":
+                    groups.append(current)
+                    continue
+            if depth > 0:
+                current += ch
+        if len(groups) == 1 or (len(groups) == 2 and (" ASC" in groups[1] or " DESC" in groups[1])):
             found.append(line)
     return found
 

@@ -32,13 +32,13 @@ def utc_instant(text: str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def seconds_of_minute(ts: Column) -> Column:
+def seconds_of_minute(ts: Column | str) -> Column:
     """Seconds within the minute including the fraction, as ``decimal(8,6)``."""
     ts = col(ts)
     return F.date_part(F.lit("SECOND"), ts)
 
 
-def epoch_micros(ts: Column) -> Column:
+def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, read as a wall time."""
     ts = col(ts)
     return (
@@ -49,7 +49,7 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
-def floor_minutes(ts: Column, minutes: int) -> Column:
+def floor_minutes(ts: Column | str, minutes: int) -> Column:
     """Round a zone-less timestamp down to the grid of ``minutes`` (a divisor of 60 or a multiple of 60 up to a day)."""
     ts = col(ts)
     if minutes <= 60:
@@ -60,24 +60,24 @@ def floor_minutes(ts: Column, minutes: int) -> Column:
     return ts - F.make_dt_interval(F.lit(0), drop_hours, F.minute(ts), seconds_of_minute(ts))
 
 
-def floor_hour(ts: Column) -> Column:
+def floor_hour(ts: Column | str) -> Column:
     ts = col(ts)
     return floor_minutes(ts, 60)
 
 
-def to_utc_instant(ts: Column) -> Column:
+def to_utc_instant(ts: Column | str) -> Column:
     """Read a zone-less wall time as UTC and return the instant (``timestamp``); for event-time watermarks."""
     ts = col(ts)
     return F.timestamp_micros(epoch_micros(ts))
 
 
-def utc_date(ts: Column) -> Column:
+def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC of an instant, independent of the session zone."""
     ts = col(ts)
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def ntz_from_epoch_micros(micros: Column) -> Column:
+def ntz_from_epoch_micros(micros: Column | str) -> Column:
     """The zone-less wall time that lies ``micros`` after 1970-01-01 00:00:00 (inverse of :func:`epoch_micros`)."""
     micros = col(micros)
     day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
@@ -87,7 +87,7 @@ def ntz_from_epoch_micros(micros: Column) -> Column:
     )
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
+def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Fractional seconds from ``earlier`` to ``later``, both zone-less."""
     later = col(later)
     earlier = col(earlier)

@@ -3,13 +3,15 @@
 Each job reads a table's landed files as a stream, applies the same operators as its batch form and writes to
 an exactly-once sink under a checkpoint, so a stop and restart continues where it left off:
 
-* row rules (replay, disk, long-running sessions, outage alerts) are stateless after a watermarked
-  de-duplication and append to a file sink;
+* the ledger replay is stateless and appends to a file sink partitioned by day;
+* row rules (availability alerts, disk alerts, long-running sessions) run per micro-batch and drop repeated
+  rows against what earlier micro-batches wrote, so a row arriving any time later is neither lost nor doubled;
+* additive results (failed logins per hour, access-session bucket summaries) are written as per-micro-batch
+  partials keyed by batch id and combined on read, so late rows just add to their own hour or bucket;
 * per-snapshot rules that need the whole snapshot (busy users, cluster membership) aggregate in append mode
-  and emit a snapshot once the watermark passes it;
-* counts that late rows keep changing (failed logins, session buckets) aggregate in update mode into a keyed
-  sink, where the newest micro-batch's value of a key wins;
-* the hourly export and the mirror merge each micro-batch into their tables in ``foreachBatch``.
+  under a watermark and emit a snapshot once no later row of it can come;
+* the hourly export and the mirror merge each micro-batch into only the hours or key buckets it touches and
+  publish them through the versioned store, recording the batch id so a replayed batch changes nothing.
 
 Event time is the zone-less column read as UTC (``withWatermark`` needs an instant), so watermarks do not
 depend on the session zone.

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsflow.session import cut_lineage
+
 URN_PREFIX = "urn:li:dataset:(urn:li:dataPlatform:"
 DEFAULT_ENV = "PROD"
 
@@ -54,18 +56,18 @@ def downstream_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Semi-naive breadth-first search: each round extends only the pairs found in the previous round by one edge
     and keeps those not reached before, so a pair is found first at its shortest length.
     """
-    graph = edges.select(F.col("source_urn").alias("_s"), F.col("target_urn").alias("_t")).distinct().checkpoint()
+    graph = cut_lineage(edges.select(F.col("source_urn").alias("_s"), F.col("target_urn").alias("_t")).distinct())
     reached = graph.select(F.col("_s").alias("source_urn"), F.col("_t").alias("target_urn"), F.lit(1).alias("hops"))
-    reached = reached.checkpoint()
+    reached = cut_lineage(reached)
     frontier = reached
     for _ in range(max_rounds):
         step = frontier.join(graph, frontier["target_urn"] == graph["_s"]).select(
             frontier["source_urn"], graph["_t"].alias("target_urn"), (frontier["hops"] + 1).alias("hops")
         ).distinct()
-        new = step.join(reached, ["source_urn", "target_urn"], "left_anti").checkpoint()
+        new = cut_lineage(step.join(reached, ["source_urn", "target_urn"], "left_anti"))
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint()
+        reached = cut_lineage(reached.unionByName(new))
         frontier = new
     return reached
 
@@ -82,10 +84,10 @@ def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     writes = job_datasets(job_lineage, "outlets")
     own = writes.select("job", "urn", F.lit(1).alias("_own"))
     reads = inputs.join(own, ["job", "urn"], "left").select("job", "urn", F.coalesce("_own", F.lit(0)).alias("_own"))
-    reads = reads.checkpoint()
+    reads = cut_lineage(reads)
     writer_count = writes.groupBy("urn").agg(F.count(F.lit(1)).alias("_writers"))
     has_upstream = reads.join(writer_count, "urn").where(F.col("_writers") - F.col("_own") > 0).select("job").distinct()
-    levels = jobs.join(has_upstream, "job", "left_anti").select("job", F.lit(0).alias("level")).checkpoint()
+    levels = cut_lineage(jobs.join(has_upstream, "job", "left_anti").select("job", F.lit(0).alias("level")))
     frontier_size = levels.count()
     for _ in range(max_rounds):
         if frontier_size == 0:
@@ -105,10 +107,10 @@ def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             (F.col("_open") - F.col("_own")).alias("_open_others"),
             F.when(F.col("_top_job") != F.col("job"), F.col("_top")).otherwise(F.col("_second")).alias("_up"),
         ).groupBy("job").agg(F.sum("_open_others").alias("_open"), F.max("_up").alias("_up"))
-        ready = per.where((F.col("_open") == 0) & F.col("_up").isNotNull()).select(
+        ready = cut_lineage(per.where((F.col("_open") == 0) & F.col("_up").isNotNull()).select(
             "job", (F.col("_up") + 1).alias("level")
-        ).checkpoint()
+        ))
         frontier_size = ready.count()
         if frontier_size:
-            levels = levels.unionByName(ready).checkpoint()
+            levels = cut_lineage(levels.unionByName(ready))
     return jobs.join(levels, "job", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "opsflow", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
@@ -53,3 +53,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that driver-side Python can open a local path."""
     return path[5:] if path.startswith("file:") else path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` into the shared checkpoint folder and return a frame reading it.
+
+    The frame is cached first, so checkpointing writes the cached partitions instead of computing the plan a
+    second time; the cache is dropped once the checkpoint files exist.
+    """
+    cached = df.persist()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done

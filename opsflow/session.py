@@ -8,8 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(app_name: str = "opsflow", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
-    """Return a session tuned for these jobs: adaptive execution with skew handling, UTC session zone."""
+def build_session(app_name: str = "opsflow", master: str | None = None, shuffle_partitions: int = 8,
+                  partition_bytes: str = "128m") -> SparkSession:
+    """Return a session tuned for these jobs: adaptive execution with skew handling, UTC session zone.
+
+    ``partition_bytes`` sizes both scan splits and the partitions adaptive execution aims for after a shuffle;
+    on a large cluster set ``shuffle_partitions`` high (for example a few per core) and let adaptive execution
+    coalesce what is small and split what is skewed.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -18,6 +24,8 @@ def build_session(app_name: str = "opsflow", master: str | None = None, shuffle_
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -92,6 +92,13 @@ def test_disk_limits_both_sides(spark):
     assert sorted((a.device, a.use_pct, a.limit_pct) for a in alerts) == [("/dev/b", 80, 80), ("/dev/d", 90, 90)]
 
 
+def test_disk_strict_limit(spark):
+    rows = [dict(conn_id="ssh-db00-2", line_no=2, line="/dev/a 1G 1G 0G 80% /"),
+            dict(conn_id="ssh-db00-2", line_no=3, line="/dev/b 1G 1G 0G 81% /")]
+    alerts = H.disk_alerts(H.disk_usage(output_rows(spark, rows)), H.DiskRules(strict=True)).collect()
+    assert [a.device for a in alerts] == ["/dev/b"]
+
+
 def test_disk_base64_and_label(spark):
     import base64
 

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL on DuckDB over the same Parquet tables and compare as multisets."""
+"""Comparison helpers: run SQL of the same result on DuckDB over the same Parquet tables and compare as multisets."""
 
 from __future__ import annotations
 

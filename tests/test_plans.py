@@ -4,7 +4,7 @@ the whole data set, and cursor and range filters pushed into the Parquet scan.""
 import pytest
 
 from opsflow.plans import access, files, hosts, ledger, lineage, mirror, probes, retention, sessions
-from tests.test_reference_sql import CASES
+from tests.test_sql_equivalence import CASES
 
 EXTRA = [access.access_distinct_ips_approx, sessions.session_time_quantiles_approx,
          retention.dag_run_duration_quantiles_approx, ledger.initial_document_load]

@@ -58,18 +58,27 @@ def downstream_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     graph = cut_lineage(edges.select(F.col("source_urn").alias("_s"), F.col("target_urn").alias("_t")).distinct())
     reached = graph.select(F.col("_s").alias("source_urn"), F.col("_t").alias("target_urn"), F.lit(1).alias("hops"))
-    reached = cut_lineage(reached)
-    frontier = reached
+    frontier = cut_lineage(reached)
+    found = [frontier]
     for _ in range(max_rounds):
         step = frontier.join(graph, frontier["target_urn"] == graph["_s"]).select(
             frontier["source_urn"], graph["_t"].alias("target_urn"), (frontier["hops"] + 1).alias("hops")
         ).distinct()
-        new = cut_lineage(step.join(reached, ["source_urn", "target_urn"], "left_anti"))
+        known = _union(found).select("source_urn", "target_urn")
+        new = cut_lineage(step.join(known, ["source_urn", "target_urn"], "left_anti"))
         if new.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(new))
+        found.append(new)
         frontier = new
-    return reached
+    return _union(found)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """Union of checkpointed round results; each part is a plain scan of its checkpoint files."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -87,7 +96,8 @@ def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reads = cut_lineage(reads)
     writer_count = writes.groupBy("urn").agg(F.count(F.lit(1)).alias("_writers"))
     has_upstream = reads.join(writer_count, "urn").where(F.col("_writers") - F.col("_own") > 0).select("job").distinct()
-    levels = cut_lineage(jobs.join(has_upstream, "job", "left_anti").select("job", F.lit(0).alias("level")))
+    assigned = [cut_lineage(jobs.join(has_upstream, "job", "left_anti").select("job", F.lit(0).alias("level")))]
+    levels = assigned[0]
     frontier_size = levels.count()
     for _ in range(max_rounds):
         if frontier_size == 0:
@@ -112,5 +122,6 @@ def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         ))
         frontier_size = ready.count()
         if frontier_size:
-            levels = cut_lineage(levels.unionByName(ready))
+            assigned.append(ready)
+            levels = _union(assigned)
     return jobs.join(levels, "job", "left")

@@ -64,12 +64,6 @@ def local_path(path: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return a frame reading it.
-
-    The frame is cached first, so checkpointing writes the cached partitions instead of computing the plan a
-    second time; the cache is dropped once the checkpoint files exist.
-    """
-    cached = df.persist()
-    done = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return done
+    """Materialize ``df`` into the shared checkpoint folder and return a frame reading it, so an iterative job's
+    plan stays one round long and a lost executor never forces recomputing earlier rounds."""
+    return df.checkpoint(eager=True)

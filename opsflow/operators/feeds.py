@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsflow.session import cut_lineage
+
 DRINK = T.StructType([
     T.StructField("idDrink", T.StringType()),
     T.StructField("strDrink", T.StringType()),
@@ -44,15 +46,16 @@ def combined_feed(lines: DataFrame) -> DataFrame:
 
     The numbering is a global order, computed as a range-partitioned sort followed by per-partition offsets:
     ``row_number`` inside each sorted partition plus the row counts of the partitions before it. Only those
-    counts (one per partition) reach the driver, so no single task holds the whole feed.
+    counts (one per partition) reach the driver, so no single task holds the whole feed. The sorted rows are
+    checkpointed once, so the counts and the numbering read the same partitions.
     """
     parts = lines.select(F.lit(0).alias("_p"), F.lit("info").alias("part"), "fetched_at", "response_id",
                          F.col("info_line").alias("line")).unionByName(
         lines.select(F.lit(1).alias("_p"), F.lit("instructions").alias("part"), "fetched_at", "response_id",
                      F.col("instruction_line").alias("line")))
     order = ["_p", "fetched_at", "response_id"]
-    ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "_part", F.spark_partition_id()).persist()
+    ordered = cut_lineage(parts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_part", F.spark_partition_id()))
     sizes = sorted((r["_part"], r["count"]) for r in ordered.groupBy("_part").count().collect())
     offsets, running = {}, 0
     for part, count in sizes:

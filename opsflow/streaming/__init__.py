@@ -8,11 +8,11 @@ an exactly-once sink under a checkpoint, so a stop and restart continues where i
   rows against what earlier micro-batches wrote, so a row arriving any time later is neither lost nor doubled;
 * additive results (failed logins per hour, access-session bucket summaries) are written as per-micro-batch
   partials keyed by batch id and combined on read, so late rows just add to their own hour or bucket;
-* per-snapshot rules that need the whole snapshot (busy users, cluster membership) aggregate in append mode
-  under a watermark and emit a snapshot once no later row of it can come;
+* per-snapshot rules that need the whole snapshot (busy users, cluster membership) keep their new rows and the
+  newest event time seen in the sink, and report a snapshot once that time has passed it by the delay; a row
+  arriving even later revises the snapshot instead of being dropped;
 * the hourly export and the mirror merge each micro-batch into only the hours or key buckets it touches and
   publish them through the versioned store, recording the batch id so a replayed batch changes nothing.
 
-Event time is the zone-less column read as UTC (``withWatermark`` needs an instant), so watermarks do not
-depend on the session zone.
+So every stream equals its batch form once its input has streamed, whatever the arrival order.
 """

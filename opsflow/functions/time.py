@@ -65,12 +65,6 @@ def floor_hour(ts: Column | str) -> Column:
     return floor_minutes(ts, 60)
 
 
-def to_utc_instant(ts: Column | str) -> Column:
-    """Read a zone-less wall time as UTC and return the instant (``timestamp``); for event-time watermarks."""
-    ts = col(ts)
-    return F.timestamp_micros(epoch_micros(ts))
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC of an instant, independent of the session zone."""
     ts = col(ts)

@@ -92,6 +92,19 @@ def test_disk_limits_both_sides(spark):
     assert sorted((a.device, a.use_pct, a.limit_pct) for a in alerts) == [("/dev/b", 80, 80), ("/dev/d", 90, 90)]
 
 
+def test_disk_digest_final_and_growing(spark):
+    rows = [dict(line_no=3, line="/dev/b 1G 1G 0G 95% /"), dict(line_no=2, line="/dev/a 1G 1G 0G 99% /"),
+            dict(conn_id="ssh-db00-7", line_no=2, line="/dev/c 1G 1G 0G 91% /backup")]
+    alerts = H.disk_alerts(H.disk_usage(output_rows(spark, rows)))
+    final = {r.conn_id: r for r in H.disk_digest(alerts).collect()}
+    assert final["ssh-db00-1"].alerts == 2
+    assert final["ssh-db00-1"].text == ("[DB00-1 - 10.0.0.1]\nplease check following status :"
+                                        "\nDisk usage on /dev/a is 99% /\nDisk usage on /dev/b is 95% /")
+    growing = H.disk_digest(alerts, cumulative=True).where("conn_id = 'ssh-db00-1'").orderBy("line_no").collect()
+    assert [g.alerts for g in growing] == [1, 2] and growing[-1].text == final["ssh-db00-1"].text
+    assert growing[0].text.endswith("/dev/a is 99% /")
+
+
 def test_disk_strict_limit(spark):
     rows = [dict(conn_id="ssh-db00-2", line_no=2, line="/dev/a 1G 1G 0G 80% /"),
             dict(conn_id="ssh-db00-2", line_no=3, line="/dev/b 1G 1G 0G 81% /")]

@@ -67,6 +67,7 @@ class Cursor:
     columns: tuple[str, ...]
     max_id: int | None
     values: _dt.datetime | None
+    lookback_seconds: int = 0
 
     @property
     def rule(self) -> str:
@@ -94,6 +95,9 @@ class Cursor:
         """
         change = F.col(self.change_column) if self.change_column else None
         time_mark = self.values if self.values is not None else DEFAULT_TIME_MARK
+        if self.values is not None and self.lookback_seconds:
+            # Re-read changes written in the same instant as the mark; the upsert makes re-reading harmless.
+            time_mark = time_mark - _dt.timedelta(seconds=self.lookback_seconds)
         time_test = (change > F.lit(time_mark).cast("timestamp_ntz")) if change is not None else None
         rule = self.rule
         if rule in ("id_or_time", "id_or_default_time"):
@@ -105,7 +109,7 @@ class Cursor:
         return F.lit(True)
 
 
-def enabled_cursors(cursors: DataFrame, available: set[str]) -> list[Cursor]:
+def enabled_cursors(cursors: DataFrame, available: set[str], lookback_seconds: int = 0) -> list[Cursor]:
     """Collect the enabled cursor rows whose source table is among ``available``."""
     rows = (
         cursors.where(F.coalesce(F.col("is_exists_id"), F.lit(False)))
@@ -121,7 +125,7 @@ def enabled_cursors(cursors: DataFrame, available: set[str]) -> list[Cursor]:
         out.append(Cursor(
             id=r["id"], database_name=r["database_name"], table_name=r["table_name"], source_table=r["source_table"],
             key_column=columns[0], change_column=r["column_identifier"], columns=columns, max_id=r["max_id"],
-            values=r["values"],
+            values=r["values"], lookback_seconds=lookback_seconds,
         ))
     return sorted(out, key=lambda c: c.id)
 

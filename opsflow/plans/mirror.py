@@ -118,11 +118,13 @@ def run_mirror_cycle(
     mode: str = "monotonic",
     cap: int | None = None,
     buckets: int = 16,
+    lookback_seconds: int = 0,
 ) -> DataFrame:
     """One mirror cycle for every enabled cursor; returns the committed cursor report.
 
     Targets are stored in ``buckets`` key buckets (size them so one bucket stays around a gigabyte); a cycle
-    reads and rewrites only the buckets its batch touches.
+    reads and rewrites only the buckets its batch touches. ``lookback_seconds`` re-reads changes just before
+    the time mark, for sources whose writers can commit late within the same second.
 
     ``mode="monotonic"`` reads every changed row and never moves a mark back. ``mode="compat"`` reads the
     ``cap`` (default 100,000) lowest changed keys when an id mark is set and lets the marks take the batch
@@ -131,7 +133,7 @@ def run_mirror_cycle(
     if mode == "monotonic" and cap is not None:
         raise ValueError("a capped batch with monotonic cursors would skip the rows left past the cap")
     cursors_df = shape(load_cursors(spark, store_root, initial_cursors), CURSOR_COLUMNS)
-    cursors = M.enabled_cursors(cursors_df, set(sources))
+    cursors = M.enabled_cursors(cursors_df, set(sources), lookback_seconds)
     if mode == "compat" and cap is None:
         cap = M.BATCH_CAP
     staging = f"{store_root}/_staging/{uuid.uuid4().hex}"

@@ -87,6 +87,15 @@ def test_uncommitted_run_changes_nothing(spark, tmp_path):
     assert store.current_version(spark, root) == before
 
 
+def test_lookback_rereads_changes_at_the_mark(spark, tmp_path):
+    src = source(spark, [(1, 30), (2, 29)])
+    plain = run_mirror_cycle(spark, {"src": src}, str(tmp_path / "a"), cursors(spark, 5, 30)).collect()[0]
+    back = run_mirror_cycle(spark, {"src": src}, str(tmp_path / "b"), cursors(spark, 5, 30),
+                            lookback_seconds=90).collect()[0]
+    assert (plain.batch_rows, back.batch_rows) == (0, 2)
+    assert back.values == minutes(30) and back.max_id == 5
+
+
 def test_changed_rule_cases():
     def cur(max_id, values, change="t"):
         return M.Cursor(1, "db", "x", "x", "id", change, ("id",), max_id, values)

@@ -86,3 +86,15 @@ def test_replay_interval_is_half_open(spark):
     df = spark.createDataFrame(rows, "id long, date_modified timestamp_ntz")
     got = I.replay_interval(df, "date_modified", "2024-03-08 10:00:00", "2024-03-08 10:10:00")
     assert [r.id for r in got.collect()] == [1]
+
+
+def test_typed_reader_fails_on_schema_drift(spark, tmp_path):
+    from opsflow.sources.tables import PROBES, read_table
+
+    base = str(tmp_path)
+    spark.createDataFrame([("d", "x")], "db string, probe_ts string").write.parquet(f"{base}/probes.parquet")
+    with pytest.raises(ValueError, match="probe_ts"):
+        read_table(spark, base, "probes")
+    spark.createDataFrame([("d",)], "db string").write.parquet(f"{base}/p2.parquet")
+    with pytest.raises(ValueError, match="missing"):
+        read_table(spark, base, "p2", schema=PROBES)

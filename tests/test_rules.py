@@ -105,6 +105,13 @@ def test_disk_digest_final_and_growing(spark):
     assert growing[0].text.endswith("/dev/a is 99% /")
 
 
+def test_first_matching_line_per_target(spark):
+    rows = [dict(line_no=2, line="/dev/sda1 1G 1G 0G 10% /"), dict(line_no=3, line="/dev/sdb1 1G 1G 0G 20% /data"),
+            dict(line_no=4, line="/dev/sdb2 1G 1G 0G 30% /data2")]
+    got = H.first_matching_lines(H.disk_usage(output_rows(spark, rows)), ("sdb", "/data", "nvme")).collect()
+    assert sorted((r.target, r.line_no) for r in got) == [("/data", 3), ("sdb", 3)]
+
+
 def test_disk_strict_limit(spark):
     rows = [dict(conn_id="ssh-db00-2", line_no=2, line="/dev/a 1G 1G 0G 80% /"),
             dict(conn_id="ssh-db00-2", line_no=3, line="/dev/b 1G 1G 0G 81% /")]

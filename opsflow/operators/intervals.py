@@ -25,11 +25,15 @@ def replay_all(src: DataFrame, ts_col: str, width_minutes: int = 10, lag_days: i
     return src.where(F.col(ts_col).isNotNull()).withColumn("run_start", replay_run_start(ts_col, width_minutes, lag_days))
 
 
-def export_files(src: DataFrame, ts_col: str, width_minutes: int = 60) -> DataFrame:
+def export_files(src: DataFrame, ts_col: str, width_minutes: int = 60, grid_offset_minutes: int = 0) -> DataFrame:
     """Closed-bound interval export: each row lands in the file ``[s, s + width]`` containing it; a row exactly
     on a boundary lands in both neighbouring files. Adds ``file_start`` and ``file_end``.
+
+    ``grid_offset_minutes`` shifts the grid, for schedules kept in another zone whose offset is not a whole
+    number of intervals (a UTC hourly schedule seen from a +05:30 zone starts files at half past).
     """
-    start = floor_minutes(F.col(ts_col), width_minutes)
+    offset = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(grid_offset_minutes))
+    start = floor_minutes(F.col(ts_col) - offset, width_minutes) + offset
     width = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(width_minutes))
     on_boundary = F.col(ts_col) == start
     starts = F.when(on_boundary, F.array(start - width, start)).otherwise(F.array(start))

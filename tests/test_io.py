@@ -80,6 +80,14 @@ def test_export_boundary_row_in_both_files(spark):
     assert starts == [(1, 9), (1, 10), (2, 10)]
 
 
+def test_export_grid_offset(spark):
+    rows = [(1, dt.datetime(2024, 3, 1, 10, 30)), (2, dt.datetime(2024, 3, 1, 10, 29))]
+    df = spark.createDataFrame(rows, "id long, date_created timestamp_ntz")
+    files = I.export_files(df, "date_created", 60, grid_offset_minutes=30).collect()
+    got = sorted((r.id, r.file_start.strftime("%H:%M")) for r in files)
+    assert got == [(1, "09:30"), (1, "10:30"), (2, "09:30")]
+
+
 def test_replay_interval_is_half_open(spark):
     start = dt.datetime(2024, 3, 8, 10, 0)
     rows = [(1, start - dt.timedelta(days=7)), (2, start - dt.timedelta(days=7) + dt.timedelta(minutes=10))]

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from opsflow.llm import words as W
 from opsflow.llm.packing import pack, unpack
+from opsflow.session import cut_lineage
 
 #: Benchmark suffixes (16 bytes each) that one pass over the documents carries to every task.
 BLOCK_SUFFIXES = 2_000_000
@@ -38,7 +39,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: in
     """
     suffixes = benchmark.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).mapInArrow(
         lambda b: _suffixes(b, min_words), _ITEMS)
-    suffixes = suffixes.checkpoint()
+    suffixes = cut_lineage(suffixes)
     blocks = max(1, math.ceil(suffixes.count() / BLOCK_SUFFIXES))
     found = pack(docs, text, n_words="0L", longest="0", hits="cast(array() as array<struct<start:int,stop:int>>)",
                  items="cast(array() as array<bigint>)")
@@ -103,9 +104,9 @@ def _search(batches: Iterator[pa.RecordBatch], index: list[tuple]) -> Iterator[p
                 shard = hashes[order]
                 low, high = np.searchsorted(shard, keys, "left"), np.searchsorted(shard, keys, "right")
                 known = np.repeat(np.arange(len(keys)), high - low)
-                spots = at[order[_ranges(low, high)]]
+                spots = at[order[W.ranges(low, high)]]
                 hit |= W.covered(len(hit), spots, spots + size)
-                entry = _ranges(first[known], first[known + 1])
+                entry = W.ranges(first[known], first[known + 1])
                 spot = np.repeat(spots, np.diff(first)[known])
                 match = np.lexsort((spot, spot - place[entry], item[entry]))
                 entry, spot = entry[match], spot[match]
@@ -121,12 +122,6 @@ def _search(batches: Iterator[pa.RecordBatch], index: list[tuple]) -> Iterator[p
             yield _result(here, table, hit, longest, rows, items)
 
 
-def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Concatenated ranges low[i]..high[i]-1."""
-    size = high - low
-    return np.arange(size.sum()) + np.repeat(low - np.r_[0, np.cumsum(size)[:-1]] if len(low) else low, size)
-
-
 def _result(here: pa.RecordBatch, table: W.WordTable, hit: np.ndarray, longest: np.ndarray, rows: list,
             items: list) -> pa.RecordBatch:
     """The batch with this block's findings joined to those of earlier blocks."""

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from opsflow.llm import words as W
 from opsflow.llm.packing import pack, unpack
+from opsflow.session import cut_lineage
 
 STATISTICS = ("words", "word_length", "distinct_words", "repeated_words", "repeated_passages", "upper", "digits",
               "symbols", "marks", "blanks", "lines", "short_words", "long_words", "marked_words")
@@ -62,8 +63,8 @@ def add_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def fit(sample: DataFrame) -> QualityModel:
     """Learn from ``text`` and ``label`` (0 or 1). With labels of one kind only, every score is near that label."""
-    data = add_statistics(sample.select("text", F.col("label").cast("double").alias("label"))).select(
-        "label", "statistics").checkpoint()
+    data = cut_lineage(add_statistics(sample.select("text", F.col("label").cast("double").alias("label"))).select(
+        "label", "statistics"))
     seen = {r.label: r["count"] for r in data.groupBy("label").count().collect()}
     share = (seen.get(1.0, 0) + 0.5) / (sum(seen.values()) + 1)
     if len(seen) < 2:

@@ -7,8 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsflow.llm import decontamination, fingerprints, quality, substring_dedup, token_counts, toxicity, warc
-from opsflow.session import scratch_dir
+from opsflow.llm import (
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    line_dedup,
+    quality,
+    sentencepiece_scan,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    warc,
+)
+from opsflow.session import cut_lineage, scratch_dir
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -77,7 +88,7 @@ def _next_ids(ids: DataFrame) -> DataFrame:
 
     Rows are dealt out by ranges of ids and kept, so that only one row for each range has to look beyond its own.
     """
-    ranges = ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()).checkpoint()
+    ranges = cut_lineage(ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
     heads = ranges.groupBy("part").agg(F.min("doc_id").alias("head")).orderBy("part").collect()
     after = {r.part: heads[(i + 1) % len(heads)].head for i, r in enumerate(heads)}
     if not after:
@@ -95,14 +106,17 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out of learning."""
-    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
-    known = _read(spark, base_dir, "labels").filter(~_held_out(3, 1))
-    model = toxicity.fit(toxicity.labelled_sample(docs, known, "toxic"))
-    scored = toxicity.find_passages(docs, model)
+    scored = score_toxicity(_read(spark, base_dir, "documents").select("doc_id", "text"), _read(spark, base_dir, "labels"))
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "passages")
 
 
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with their toxic passages, by a model that learns from two thirds of the labels."""
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels.filter(~_held_out(3, 1)), "toxic"))
+    return toxicity.find_passages(docs, model)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out of learning."""
     docs = _read(spark, base_dir, "documents").select("doc_id", "text")
@@ -111,3 +125,23 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = quality.add_statistics(docs).withColumn("score", model.score())
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles are at least 85 % alike, directly or over others."""
+    return jaccard_join.near_duplicate_groups(_read(spark, base_dir, "documents"), shingle=4, percent=85)
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: lines, lines removed because an earlier place has the same three in a row, digest of what is left."""
+    kept = line_dedup.remove_repeated_lines(_read(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document with the sentencepiece model, decode it again and tell whether the text came back."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    done = sentencepiece_scan.decode(sentencepiece_scan.encode(docs, model), model)
+    return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                       (F.col("decoded") == F.translate("text", sentencepiece_scan.MARK, " ")).alias("exact"))

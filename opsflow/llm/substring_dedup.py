@@ -93,20 +93,11 @@ def _anchor_votes(batches: Iterator[pa.RecordBatch], anchor: int) -> Iterator[pa
             yield _votes(table, keys[table.rows], at[use], hashes[use])
 
 
-def _flat_spans(batch: pa.RecordBatch, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row within the slice, start, stop) of the spans column."""
-    spans = batch["spans"].slice(rows.start, rows.stop - rows.start)
-    lengths = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    flat = spans.flatten()
-    return (np.repeat(np.arange(len(lengths)), lengths), flat.field("start").to_numpy(zero_copy_only=False),
-            flat.field("stop").to_numpy(zero_copy_only=False))
-
-
 def _window_votes(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["row_key"].to_numpy()
         for table in W.word_tables(batch["_text"], W.PLAIN):
-            row, start, stop = _flat_spans(batch, table.rows)
+            row, start, stop = W.flat_spans(batch["spans"][table.rows.start:table.rows.stop])
             first, last = table.first[row], table.first[row + 1]
             # a window starting in [anchor - (window - anchor), anchor] contains the anchor
             near = W.covered(len(table.row), np.maximum(first, first + start + anchor - window),
@@ -119,7 +110,7 @@ def _window_votes(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -
 def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for table in W.word_tables(batch["_text"], W.PLAIN):
-            row, start, stop = _flat_spans(batch, table.rows)
+            row, start, stop = W.flat_spans(batch["spans"][table.rows.start:table.rows.stop])
             first = table.first[row]
             gone = W.covered(len(table.row), first + start, first + stop + window - 1)
             kept = np.flatnonzero(~gone)

@@ -58,6 +58,8 @@ class Splitter:
 BLANKS = bytes([32, 9, 10, 11, 12, 13])
 PLAIN = Splitter(BLANKS)
 FOLDED = Splitter(BLANKS, fold_case=True)
+#: "Words" are lines that are not empty.
+LINES = Splitter(b"\n\r")
 #: Words are runs of ASCII letters, digits and non-ASCII characters, in lower case.
 ALNUM = Splitter(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 #: As ALNUM, without digits.
@@ -189,6 +191,21 @@ def runs(marked: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[np.r_[0, cut]], at[np.r_[cut - 1, len(at) - 1]] + 1
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The ranges low[i]..high[i] - 1, one after the other."""
+    size = high - low
+    before = np.cumsum(size) - size
+    return np.arange(size.sum()) + np.repeat(low - before, size)
+
+
+def flat_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, stop) of every struct in a column of span lists; a null list has none."""
+    lengths = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    flat = spans.flatten()
+    return (np.repeat(np.arange(len(lengths)), lengths), flat.field("start").to_numpy(zero_copy_only=False),
+            flat.field("stop").to_numpy(zero_copy_only=False))
+
+
 def longs(hashes: np.ndarray) -> pa.Array:
     """Hashes as Spark's signed long."""
     return pa.array(hashes.view(np.int64))

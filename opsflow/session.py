@@ -66,4 +66,5 @@ def local_path(path: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the shared checkpoint folder and return a frame reading it, so an iterative job's
     plan stays one round long and a lost executor never forces recomputing earlier rounds."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -38,9 +38,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, text: str = "tex
         raise ValueError(f"window must be at least {PERIOD + 4} words")
     anchor = window - PERIOD + 1
     keyed = pack(docs, text).withColumn("row_key", F.xxhash64("_text"))  # equal texts share every decision
-    texts = keyed.select("row_key", "_text")
-    anchors = _repeated(texts.mapInArrow(lambda b: _anchor_votes(b, anchor), _VOTES))
-    passages = _repeated(texts.join(anchors, "row_key").mapInArrow(lambda b: _window_votes(b, window, anchor), _VOTES))
+    anchors = _repeated(keyed.select("row_key", "_text").mapInArrow(lambda b: _anchor_votes(b, anchor), _VOTES))
+    # both joins ask for the same columns, so that the texts move through the cluster once
+    passages = _repeated(keyed.join(anchors, "row_key").mapInArrow(lambda b: _window_votes(b, window, anchor), _VOTES))
     schema = keyed.select("_row", "_text", F.lit(0).cast("long").alias("n_words"),
                           F.lit(0).cast("long").alias("n_removed")).schema
     kept = keyed.join(passages, "row_key", "left").mapInArrow(lambda b: _keep(b, window), schema)

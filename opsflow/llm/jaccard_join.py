@@ -43,23 +43,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(source, shingle))
     sets = stored(source.mapInArrow(
         lambda b: _signatures(b, frequency.value, shingle, percent),
-        "doc_id long, text_key long, set_key long, n_shingles int, prefix array<long>, bits binary"), "shingle-sets")
+        "doc_id long, text_key long, set_key long, n_shingles int, prefix array<long>, bits array<long>"), "shingle-sets")
     # equal sets are one node, named by its smallest id
     nodes = stored(sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n"),
         F.first("prefix").alias("prefix"), F.first("bits").alias("bits")).select(
             F.col("first.doc_id").alias("node"), F.col("first.text_key").alias("text_key"), "set_key", "n", "prefix",
             "bits"), "shingle-nodes")
-    filed = nodes.select(F.explode("prefix").alias("key"), "set_key", "n", _band(F.col("n"), percent).alias("band"))
-    tiles = filed.groupBy("key", "band").agg(F.min("set_key").alias("centre"), F.count("*").alias("size"))
-    tiles = tiles.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("band", "centre"))).alias("centres"),
-                                     F.sum("size").alias("size")).filter("size > 1")
-    shared = stored(filed.join(tiles.drop("size"), "key"), "shingle-tiles")
+    filed = nodes.select(F.posexplode("prefix").alias("position", "key"), "set_key", "n",
+                         _band(F.col("n"), percent).alias("band"))
+    sizes = filed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = stored(filed.join(sizes, "key"), "shingle-tiles")
 
     verify = partial(_linked, nodes=nodes, source=source, shingle=shingle, percent=percent)
     links = verify(_with_centres(shared)).unionByName(_same_id(sets))
     links = stored(links, "links")
-    links = links.unionByName(stored(verify(_between_components(shared, connected_components(links), percent)), "links"))
+    links = links.unionByName(stored(verify(_between_components(shared, nodes, connected_components(links), percent)), "links"))
     component = connected_components(links)
     # components are named by set; give them the smallest document id
     named = nodes.select("node", "set_key").join(component, nodes["set_key"] == component["node"], "left").select(
@@ -94,39 +93,70 @@ def _band(size: Column, percent: int) -> Column:
 
 
 def _with_centres(shared: DataFrame) -> DataFrame:
-    """Each set with the centre it shares most filed shingles with, in its own and the neighbouring bands."""
-    side = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("side")
-    near = shared.select("set_key", "centres", "band", side).select(
-        "set_key", "side", F.expr("centres[band + side]").alias("centre")).filter("centre != set_key")
-    votes = near.groupBy("set_key", "side", "centre").count()
-    best = votes.groupBy("set_key", "side").agg(F.max(F.struct("count", "centre")).alias("best"))
-    return best.select(F.least("set_key", "best.centre").alias("a"), F.greatest("set_key", "best.centre").alias("b")).distinct()
-
-
-def _between_components(shared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a tile but no component, leaving out pairs inside each key's largest component."""
-    placed = shared.select("key", "set_key", "n").join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
+    """Each set with the centre of a tile it is in, for its own and the neighbouring bands of sizes.
+
+    The centre of a tile is the set whose filed shingles are the most widely shared: among edited copies, which are filed
+    under the rare shingles of their edits first, that is the one closest to the original.
+    """
+    weight = shared.groupBy("set_key").agg(F.sum("size").alias("weight"))
+    weighed = shared.join(weight, "set_key")
+    centres = weighed.groupBy("key", "band").agg(F.max(F.struct("weight", "set_key")).alias("centre"))
+    centres = centres.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("band", "centre"))).alias("centres"))
+    near = shared.join(centres, "key").select("set_key", "centres", "band", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("side"))
+    near = near.select("set_key", "side", F.expr("centres[band + side]").alias("centre")).filter("centre.set_key != set_key")
+    best = near.groupBy("set_key", "side").agg(F.max("centre").alias("best"))
+    return best.select(F.least("set_key", "best.set_key").alias("a"), F.greatest("set_key", "best.set_key").alias("b")).distinct()
+
+
+def _between_components(shared: DataFrame, nodes: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a tile but no component, leaving out pairs inside each key's largest component.
+
+    Two sets are looked at under the first key they share; what comes before it in either list stands in one of them only, so
+    late positions rule a pair out, and so do the bitmaps.
+    """
+    placed = shared.select("key", "position", "set_key", "n").join(
+        component.withColumnRenamed("node", "set_key"), "set_key", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_key"))
     largest = placed.groupBy("key", "component").count().groupBy("key").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
     open_keys = largest.filter("components > 1").select("key", F.col("largest.component").alias("largest"))
-    placed = stored(placed.join(open_keys, "key"), "open-tiles")
+    placed = stored(placed.join(open_keys, "key").join(nodes.select("set_key", "bits"), "set_key"), "open-tiles")
     few = placed.filter("component != largest").select(
-        "key", F.col("set_key").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    similar = (F.least("n", "nx") * 100 >= F.greatest("n", "nx") * percent) & (F.col("component") != F.col("cx"))
-    once = (F.col("component") == F.col("largest")) | (F.col("set_key") < F.col("x"))
-    return few.join(placed, "key").filter(similar & once).select(
-        F.least("x", "set_key").alias("a"), F.greatest("x", "set_key").alias("b")).distinct()
+        "key", *[F.col(c).alias(f"{c}_x") for c in ("position", "set_key", "n", "component", "bits")])
+    other = (F.col("component") != F.col("component_x")) & (
+        (F.col("component") == F.col("largest")) | (F.col("set_key") < F.col("set_key_x")))
+    early = (F.col("position") + F.col("position_x")) * (100 + percent) <= (F.col("n") + F.col("n_x")) * (100 - percent)
+    alike = _may_link(*map(F.col, ("n", "bits", "n_x", "bits_x")), percent)
+    return few.join(placed, (few["key"] == placed["key"]) & other & early & alike).select(
+        F.least("set_key_x", "set_key").alias("a"), F.greatest("set_key_x", "set_key").alias("b")).distinct()
+
+
+def _may_link(n: Column, bits: Column, m: Column, other: Column, percent: int) -> Column:
+    """Whether sizes and bitmaps leave room for enough overlap.
+
+    Each set bit without a counterpart is a shingle, or several, that the other set lacks.
+    """
+    width = F.least(F.size(bits), F.size(other))
+    x, y = _folded(bits, width), _folded(other, width)
+    ones = lambda b: F.aggregate(b, F.lit(0), lambda n, v: n + F.bit_count(v))
+    both = ones(F.zip_with(x, y, lambda a, b: a.bitwiseAND(b)))
+    most = F.least(n - ones(x), m - ones(y)) + both
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (most * 100 >= (n + m - most) * percent)
+
+
+def _folded(bits: Column, width: Column) -> Column:
+    """A bitmap of twice the width laid onto itself. Sets of similar size differ no more than that in width."""
+    half = F.zip_with(F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda a, b: a.bitwiseOR(b))
+    return F.when(F.size(bits) > width, half).otherwise(bits)
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, source: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar enough."""
     for side in ("a", "b"):
-        sign = nodes.select(F.col("set_key").alias(side), F.struct("n", "bits", "node", "text_key").alias(f"set_{side}"))
-        pairs = pairs.join(sign, side)
-    pairs = pairs.filter(F.least("set_a.n", "set_b.n") * 100 >= F.greatest("set_a.n", "set_b.n") * percent)
-    pairs = pairs.mapInArrow(lambda b: _bounded(b, percent), pairs.schema).select(
-        "a", "b", *[F.col(f"set_{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("node", "text_key")])
+        pairs = pairs.join(nodes.select(F.col("set_key").alias(side), *[
+            F.col(c).alias(f"{c}_{side}") for c in ("n", "bits", "node", "text_key")]), side)
+    pairs = pairs.filter(_may_link(*map(F.col, ("n_a", "bits_a", "n_b", "bits_b")), percent)).drop(
+        "n_a", "n_b", "bits_a", "bits_b")
     pairs = stored(pairs, "candidates")
     for side in ("a", "b"):
         text = source.select(F.col("doc_id").alias(f"node_{side}"), F.col("text_key").alias(f"text_key_{side}"),
@@ -202,48 +232,21 @@ def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray, shingl
             first = np.r_[0, np.cumsum(n)]
             sums = np.r_[W.U64(0), np.cumsum(W.mix(hashes))]
             filed = np.arange(len(row)) - first[row] < (n + 1 + (-percent * n) // 100)[row]
-            width = 1 << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64)
+            width = 1 << np.ceil(np.log2(np.maximum(4 * n, 64))).astype(np.int64)
             start = np.r_[0, np.cumsum(width)]
             bits = np.zeros(start[-1], np.uint8)
             bits[start[row] + (hashes & (width - 1)[row].astype(W.U64)).astype(np.int64)] = 1
-            bits = np.packbits(bits, bitorder="little")
+            bits = np.packbits(bits, bitorder="little").view(np.int64)
             here = slice(table.rows.start, table.rows.stop)
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"][here], batch["text_key"][here],
                 W.longs(W.mix((sums[first[1:]] - sums[first[:-1]]) + n.astype(W.U64))), pa.array(n.astype(np.int32)),
                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(filed)][first].astype(np.int32)),
                                          W.longs(hashes[filed])),
-                pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((start // 8).astype(np.int32)),
-                                                          pa.py_buffer(bits)])],
+                pa.ListArray.from_arrays(pa.array((start // 64).astype(np.int32)), pa.array(bits))],
                 ["doc_id", "text_key", "set_key", "n_shingles", "prefix", "bits"])
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose bitmaps already show too many shingles without a counterpart."""
-    for batch in batches:
-        sides = []
-        for side in ("set_a", "set_b"):
-            column = batch[side]
-            sides.append((column.field("n").to_pylist(), column.field("bits").to_pylist()))
-        (na, bits_a), (nb, bits_b) = sides
-        keep = []
-        for m, n, a, b in zip(na, nb, bits_a, bits_b, strict=True):
-            width = min(len(a), len(b))
-            x, y = _folded(a, width), _folded(b, width)
-            most = min(m - (x & ~y).bit_count(), n - (y & ~x).bit_count())
-            keep.append(100 * most >= percent * (m + n - most))
-        yield batch.filter(pa.array(keep, pa.bool_()))
-
-
-def _folded(bits: bytes, width: int) -> int:
-    """The bitmap as a number, laid onto itself down to ``width`` bytes (sizes are powers of two)."""
-    value, size = int.from_bytes(bits, "little"), len(bits)
-    while size > width:
-        size //= 2
-        value = (value >> (8 * size)) | (value & ((1 << (8 * size)) - 1))
-    return value
-
-
 def _similar(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose sorted shingle arrays have enough in common."""
     for batch in batches:

@@ -27,6 +27,8 @@ from opsflow.llm.storage import stored
 
 #: Counters of the frequency sketch, and how many travel in one row.
 SLOTS, SLOT_ROW = 1 << 20, 1 << 14
+#: Bits of the largest bitmap. Larger sets fill it more and are more often left to the exact test.
+MOST_BITS = 1 << 13
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id",
@@ -232,7 +234,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray, shingl
             first = np.r_[0, np.cumsum(n)]
             sums = np.r_[W.U64(0), np.cumsum(W.mix(hashes))]
             filed = np.arange(len(row)) - first[row] < (n + 1 + (-percent * n) // 100)[row]
-            width = 1 << np.ceil(np.log2(np.maximum(4 * n, 64))).astype(np.int64)
+            width = 1 << np.ceil(np.log2(np.clip(4 * n, 64, MOST_BITS))).astype(np.int64)
             start = np.r_[0, np.cumsum(width)]
             bits = np.zeros(start[-1], np.uint8)
             bits[start[row] + (hashes & (width - 1)[row].astype(W.U64)).astype(np.int64)] = 1

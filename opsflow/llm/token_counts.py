@@ -104,5 +104,6 @@ def _lengths_of(path: str) -> Callable[[list[str]], list[int]]:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        return lambda texts: [len(e) for e in model.encode([t[1:] for t in texts], num_threads=1)]
+        # the library's own blank replaces the piece's first; a lone blank is one token
+        return lambda texts: [len(e) or 1 for e in model.encode([t[1:] for t in texts], num_threads=1)]
     raise ValueError(f"unsupported tokenizer file: {path}")

@@ -34,7 +34,8 @@ def whitespace_fields(line: Column | str) -> Column:
 
 
 def decoded_line(line: Column | str, encoding: Column | str) -> Column:
-    """The text of a command-output line: base64-decoded as UTF-8 when ``encoding`` is ``'base64'``."""
+    """The text of a command-output line: base64-decoded when ``encoding`` is ``'base64'``,
+    null if that is no UTF-8."""
     line, encoding = col(line), col(encoding)
     decoded = F.try_to_binary(line, F.lit("base64"))
-    return F.when(encoding == F.lit("base64"), F.decode(decoded, "UTF-8")).otherwise(line)
+    return F.when(encoding == F.lit("base64"), F.try_validate_utf8(decoded.cast("string"))).otherwise(line)

@@ -24,7 +24,10 @@ def first_drink_lines(responses: DataFrame) -> DataFrame:
     ``from_json`` in permissive mode turns malformed bodies into nulls instead of failing, and decodes JSON
     escapes, so escaped and literal non-ASCII text give the same line. Missing fields print as ``None``.
     """
-    parsed = responses.withColumn("_r", F.from_json("body", RESPONSE, {"mode": "PERMISSIVE"}))
+    # as the only element of an array, a body followed by anything else is malformed
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(RESPONSE), {"mode": "PERMISSIVE"})
+    parsed = responses.withColumn("_r", F.when(
+        F.size(whole) == 1, F.get(whole, 0)))
     first = parsed.where(F.size(F.coalesce(F.col("_r.drinks"), F.array())) > 0).withColumn(
         "_d", F.get(F.col("_r.drinks"), 0)
     )

@@ -42,19 +42,12 @@ def export_files(src: DataFrame, ts_col: str, width_minutes: int = 60, grid_offs
     )
 
 
-def export_file_name(prefix: str = "access_log") -> Column:
-    return F.concat(
-        F.lit(prefix + "_"), F.date_format("file_start", "yyyyMMddHHmmss"), F.lit("_"),
-        F.date_format("file_end", "yyyyMMddHHmmss"), F.lit(".csv"),
-    )
-
-
 def widen_key(df: DataFrame, key: str = "id") -> DataFrame:
     """The key cast to a 64-bit integer; a null key fails the job at run time, so nothing is written."""
     checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null {key} found; table left unchanged"))).otherwise(
         F.col(key).cast("long")
     )
-    return df.withColumn(key, checked)
+    return df.withColumn(key, F.coalesce(checked, F.lit(0)))  # never null, and declared so
 
 
 def id_ranges(df: DataFrame, key: str = "id", step: int = 1000) -> DataFrame:

@@ -37,12 +37,10 @@ def _urns(array_col: str) -> Column:
 def job_edges(job_lineage: DataFrame) -> DataFrame:
     """Distinct (job, source_urn, target_urn) for every inlet and outlet of the same job.
 
-    Pairs are formed inside each job's row from its own arrays, so no shuffle is needed; rows are unique per job.
+    Inlets and outlets are exploded one after the other, so no row ever holds all pairs of a job.
     """
-    pairs = F.array_distinct(
-        F.flatten(F.transform(_urns("inlets"), lambda i: F.transform(_urns("outlets"), lambda o: F.struct(
-            i.alias("source_urn"), o.alias("target_urn"))))))
-    return job_lineage.select("job", F.explode(pairs).alias("e")).select("job", "e.source_urn", "e.target_urn")
+    sources = job_lineage.select("job", _urns("outlets").alias("_out"), F.explode(_urns("inlets")).alias("source_urn"))
+    return sources.select("job", "source_urn", F.explode("_out").alias("target_urn")).distinct()
 
 
 def job_datasets(job_lineage: DataFrame, side: str) -> DataFrame:
@@ -50,27 +48,21 @@ def job_datasets(job_lineage: DataFrame, side: str) -> DataFrame:
     return job_lineage.select("job", F.explode(F.array_distinct(_urns(side))).alias("urn"))
 
 
-def downstream_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def downstream_closure(edges: DataFrame) -> DataFrame:
     """All (source, target) pairs joined by a path of one or more edges, with the shortest path length.
 
-    Semi-naive breadth-first search: each round extends only the pairs found in the previous round by one edge
-    and keeps those not reached before, so a pair is found first at its shortest length.
+    Path doubling: each round joins the known paths with each other and keeps the shortest of every pair, so paths of any
+    length are complete after about the logarithm of the longest one.
     """
-    graph = cut_lineage(edges.select(F.col("source_urn").alias("_s"), F.col("target_urn").alias("_t")).distinct())
-    reached = graph.select(F.col("_s").alias("source_urn"), F.col("_t").alias("target_urn"), F.lit(1).alias("hops"))
-    frontier = cut_lineage(reached)
-    found = [frontier]
-    for _ in range(max_rounds):
-        step = frontier.join(graph, frontier["target_urn"] == graph["_s"]).select(
-            frontier["source_urn"], graph["_t"].alias("target_urn"), (frontier["hops"] + 1).alias("hops")
-        ).distinct()
-        known = _union(found).select("source_urn", "target_urn")
-        new = cut_lineage(step.join(known, ["source_urn", "target_urn"], "left_anti"))
-        if new.isEmpty():
-            break
-        found.append(new)
-        frontier = new
-    return _union(found)
+    paths = cut_lineage(edges.select("source_urn", "target_urn", F.lit(1).alias("hops")).distinct())
+    state = None
+    while state != (state := tuple(paths.agg(F.count("*"), F.sum("hops")).first())):
+        onward = paths.select(F.col("source_urn").alias("target_urn"), F.col("target_urn").alias("_end"),
+                              F.col("hops").alias("_more"))
+        longer = paths.join(onward, "target_urn").select(
+            "source_urn", F.col("_end").alias("target_urn"), (F.col("hops") + F.col("_more")).alias("hops"))
+        paths = cut_lineage(paths.unionByName(longer).groupBy("source_urn", "target_urn").agg(F.min("hops").alias("hops")))
+    return paths
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -81,7 +73,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def job_levels(job_lineage: DataFrame) -> DataFrame:
     """Run level per job: 0 without upstream jobs, else one more than the highest upstream level; null on or
     behind a dependency cycle. Job J depends on K (K != J) when K writes one of J's inputs.
 
@@ -99,9 +91,7 @@ def job_levels(job_lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     assigned = [cut_lineage(jobs.join(has_upstream, "job", "left_anti").select("job", F.lit(0).alias("level")))]
     levels = assigned[0]
     frontier_size = levels.count()
-    for _ in range(max_rounds):
-        if frontier_size == 0:
-            break
+    while frontier_size:
         w = writes.join(levels, "job", "left")
         top = w.groupBy("urn").agg(
             F.count_if(F.col("level").isNull()).alias("_open"),

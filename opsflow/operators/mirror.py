@@ -105,7 +105,7 @@ class Cursor:
         if rule == "id_only":
             return self.by_key()
         if rule == "time_only":
-            return time_test if time_test is not None else F.lit(True)
+            return time_test if time_test is not None else F.lit(False)
         return F.lit(True)
 
 

@@ -75,8 +75,9 @@ def mirror_high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mirror_lag_report(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFrame:
     """How far each enabled mirror lags: rows waiting, rows past the id mark, oldest waiting change."""
-    cursors, changed = _changed(spark, base_dir)
+    cursors, _ = _changed(spark, base_dir)
     ids = _cursor_ids(spark, cursors)
+    changed = mirror_changed_rows(spark, base_dir)
     lag = changed.groupBy("cursor_id").agg(
         F.count(F.lit(1)).alias("pending_rows"), F.count_if("by_key").alias("pending_by_key"),
         F.min("change_ts").alias("oldest_change"),
@@ -96,17 +97,17 @@ def mirror_lag_report(spark: SparkSession, base_dir: str, now: str = NOW) -> Dat
 
 
 def load_cursors(spark: SparkSession, store_root: str, initial: DataFrame | None) -> DataFrame:
-    """The current cursor table: the store's committed cursors; else restored from the CSV backup; else
-    ``initial``."""
+    """The current cursor table: the store's committed cursors; else ``initial``; else the CSV backup.
+
+    Cursors and targets are published together, so a store without cursors has no targets either. Marks from the backup
+    would skip every row that the lost targets held: they are cleared, and the next cycle loads the sources in full.
+    """
     if store.has_part(spark, store_root, "cursors"):
         return store.read(spark, store_root, "cursors")
-    backup = f"{store_root}/{CURSOR_BACKUP}"
-    try:
-        return read_delimited(spark, backup, SYNC_CURSORS)
-    except Exception:
-        if initial is None:
-            raise
-    return initial
+    if initial is not None:
+        return initial
+    saved = read_delimited(spark, f"{store_root}/{CURSOR_BACKUP}", SYNC_CURSORS)
+    return saved.withColumns({c: F.lit(None).cast(saved.schema[c].dataType) for c in ("max_id", "values")})
 
 
 def run_mirror_cycle(
@@ -122,7 +123,8 @@ def run_mirror_cycle(
 ) -> DataFrame:
     """One mirror cycle for every enabled cursor; returns the committed cursor report.
 
-    Targets are stored in ``buckets`` key buckets (size them so one bucket stays around a gigabyte); a cycle
+    Targets are stored in ``buckets`` key buckets (size them so one bucket stays around a gigabyte); the number is
+    kept with the first commit and holds for all later ones. A cycle
     reads and rewrites only the buckets its batch touches. ``lookback_seconds`` re-reads changes just before
     the time mark, for sources whose writers can commit late within the same second.
 
@@ -134,6 +136,7 @@ def run_mirror_cycle(
         raise ValueError("a capped batch with monotonic cursors would skip the rows left past the cap")
     cursors_df = shape(load_cursors(spark, store_root, initial_cursors), CURSOR_COLUMNS)
     cursors = M.enabled_cursors(cursors_df, set(sources), lookback_seconds)
+    buckets = store.meta(spark, store_root).get("buckets", buckets)
     if mode == "compat" and cap is None:
         cap = M.BATCH_CAP
     staging = f"{store_root}/_staging/{uuid.uuid4().hex}"
@@ -169,7 +172,7 @@ def run_mirror_cycle(
     store.commit(spark, store_root, {
         "cursors": shape(report, CURSOR_COLUMNS),
         "report": shape(report, REPORT_COLUMNS),
-    }, partitioned=targets)
+    }, partitioned=targets, meta_values=store.meta(spark, store_root) | {"buckets": buckets})
     write_delimited(store.read(spark, store_root, "cursors"), f"{store_root}/{CURSOR_BACKUP}")
     return store.read(spark, store_root, "report")
 

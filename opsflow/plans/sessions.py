@@ -16,10 +16,15 @@ def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.distinct_snapshots(read_table(spark, base_dir, "sessions"))
 
 
+def _active(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active sessions, each once. Copies are equal, so the filter goes before the shuffle that drops them."""
+    return S.distinct_snapshots(S.active_sessions(read_table(spark, base_dir, "sessions")))
+
+
 def busy_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users with fifty or more active sessions in one server snapshot."""
     return shape(
-        S.busy_users(_snapshots(spark, base_dir)),
+        S.busy_users(_active(spark, base_dir)),
         "server string, snapshot_ts timestamp_ntz, user_name string, sessions bigint",
     )
 
@@ -32,13 +37,13 @@ LONG_RUNNING_COLUMNS = (
 
 def long_running_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active sessions running longer than thirty minutes, with their summed time."""
-    return shape(S.long_running(_snapshots(spark, base_dir)), LONG_RUNNING_COLUMNS)
+    return shape(S.long_running(_active(spark, base_dir)), LONG_RUNNING_COLUMNS)
 
 
 def session_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per snapshot, the alert text listing each long-running session."""
     return shape(
-        S.session_digest(S.long_running(_snapshots(spark, base_dir))),
+        S.session_digest(S.long_running(_active(spark, base_dir))),
         "server string, snapshot_ts timestamp_ntz, sessions bigint, digest string",
     )
 

@@ -2,23 +2,16 @@
 
 The filter is handed to the database in the query, and an initial load is split into half-open id ranges that
 Spark reads in parallel (one task per range). JDBC partition bounds alone do not filter rows, so ranges are
-given as explicit predicates; their number is capped so one load never opens an unbounded number of tasks.
+given as explicit predicates, one task each; choose the step for the number of tasks a load should have.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_RANGES = 10_000
 
-
-def key_range_predicates(key: str, lo: int, hi: int, step: int, max_ranges: int = MAX_RANGES) -> list[str]:
-    """Half-open ranges ``lo <= key < lo + step`` ... covering ``[lo, hi)``; widened steps keep the count capped."""
-    if hi <= lo:
-        return []
-    count = -(-(hi - lo) // step)
-    if count > max_ranges:
-        step = -(-(hi - lo) // max_ranges)
+def key_range_predicates(key: str, lo: int, hi: int, step: int) -> list[str]:
+    """Half-open ranges ``lo <= key < lo + step`` ... covering ``[lo, hi)``, each ``step`` wide but the last."""
     out = []
     start = lo
     while start < hi:

@@ -1,7 +1,8 @@
 """A small versioned table store on files: each commit writes a new version folder and then publishes it.
 
-Publishing rewrites one pointer file by an atomic rename, so readers see the old version or the new one, never
-a mix, and a job that dies before publishing changes nothing. One writer per table, as for a scheduled job.
+Publishing renames one complete pointer file to the next free number, and readers take the highest number. Nothing is
+ever replaced or deleted, so on any file system they see the old version or the new one, never a mix or none, and a job
+that dies before publishing changes nothing. One writer per table, as for a scheduled job.
 A table is a set of named parts (for example mirrored tables and their cursor rows); a commit writes only the
 parts it changes and publishes a pointer naming the current folder of every part, so parts committed together
 appear together. Old versions are kept; pruning them is a separate housekeeping step.
@@ -10,13 +11,10 @@ appear together. Old versions are kept; pruning them is a separate housekeeping
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsflow.session import local_path
-
 POINTER = "_CURRENT"
 
 
@@ -29,10 +27,10 @@ def _fs(spark: SparkSession, root: str):
 
 def _pointer(spark: SparkSession, root: str) -> dict | None:
     fs, jvm = _fs(spark, root)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    if not fs.exists(pointer):
+    published = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}-*"))
+    if not published:
         return None
-    stream = fs.open(pointer)
+    stream = fs.open(max((p.getPath() for p in published), key=lambda path: path.getName()))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return json.loads(reader.readLine())
@@ -87,7 +85,8 @@ def commit(
     earlier folders, so a commit rewrites only the buckets it touches.
     """
     version = f"v-{uuid.uuid4().hex}"
-    folders = parts(spark, root)
+    before = _pointer(spark, root) or {"number": 0, "parts": {}, "meta": {}}
+    folders, number = dict(before["parts"]), before["number"] + 1
     for name, df in changed.items():
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
         folders[name] = f"{version}/{name}"
@@ -101,16 +100,12 @@ def commit(
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(json.dumps({"version": version, "parts": folders, "meta": meta_values or meta(spark, root)}) + "\n", "utf-8"))
+        out.write(bytearray(json.dumps({
+            "version": version, "number": number, "parts": folders, "meta": meta_values or before["meta"]}) + "\n", "utf-8"))
     finally:
         out.close()
-    target = Path(f"{root}/{POINTER}")
-    local = local_path(root)
-    if "://" not in local and os.path.isdir(local):
-        os.replace(local_path(tmp.toString()), os.path.join(local, POINTER))
-    else:
-        fs.delete(target, False)
-        fs.rename(tmp, target)
+    if not fs.rename(tmp, Path(f"{root}/{POINTER}-{number:012d}")):
+        raise RuntimeError(f"another writer published at {root}; this commit changed nothing")
     return version
 
 

@@ -55,7 +55,7 @@ def test_store_publishes_atomically(spark, tmp_path):
         store.replace_table(spark, root, spark.range(3).select(F.raise_error(F.lit("boom")).alias("id")))
     assert store.current_version(spark, root) == v1
     assert store.read(spark, root).count() == 3
-    pointer = json.loads(open(f"{root}/_CURRENT").read())
+    pointer = json.loads(open(f"{root}/_CURRENT-000000000001").read())
     assert pointer["version"] == v1
 
 

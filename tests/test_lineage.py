@@ -87,3 +87,11 @@ def test_urn_forms(spark):
     got = {(r.source_urn, r.target_urn) for r in LN.job_edges(df).collect()}
     target = "urn:li:dataset:(urn:li:dataPlatform:pg,o,DEV)"
     assert got == {("urn:li:dataset:(urn:li:dataPlatform:mysql,core.t,PROD)", target), ("urn:given", target)}
+
+
+def test_closure_and_levels_of_a_long_chain_are_complete(spark):
+    from opsflow.operators.lineage import downstream_closure
+
+    edges = spark.createDataFrame([(f"d{i:02}", f"d{i + 1:02}") for i in range(24)], "source_urn string, target_urn string")
+    got = {(r.source_urn, r.target_urn, r.hops) for r in downstream_closure(edges).collect()}
+    assert got == {(f"d{i:02}", f"d{j:02}", j - i) for i in range(25) for j in range(i + 1, 25)}

@@ -77,6 +77,22 @@ def test_source_delete_stays_in_target_and_cursor_restores_from_csv(spark, tmp_p
     assert backup.count() == 1
 
 
+def test_bucket_layout_of_the_first_commit_holds(spark, tmp_path):
+    root, marks = str(tmp_path / "b"), cursors(spark, None, None)
+    run_mirror_cycle(spark, {"src": source(spark, [(i, 10) for i in range(60)])}, root, marks, buckets=4)
+    run_mirror_cycle(spark, {"src": source(spark, [(i, 20) for i in range(30, 70)])}, root, buckets=8)
+    assert sorted(r.id for r in mirror_target(spark, root, "db", "src").collect()) == list(range(70))
+
+
+def test_backup_cursors_without_targets_load_everything(spark, tmp_path):
+    rows = source(spark, [(1, 10), (2, 20)])
+    cycle(spark, str(tmp_path / "old"), rows, cursors(spark, None, None), "monotonic")
+    saved = spark.read.text(str(tmp_path / "old" / CURSOR_BACKUP)).coalesce(1)
+    saved.write.text(str(tmp_path / "new" / CURSOR_BACKUP))
+    cycle(spark, str(tmp_path / "new"), rows, None, "monotonic")
+    assert sorted(r.id for r in mirror_target(spark, str(tmp_path / "new"), "db", "src").collect()) == [1, 2]
+
+
 def test_uncommitted_run_changes_nothing(spark, tmp_path):
     root = str(tmp_path / "c")
     cycle(spark, root, source(spark, [(1, 10)]), cursors(spark, None, None), "monotonic")

@@ -6,11 +6,9 @@ from opsflow.sources.database import key_range_predicates
 from opsflow.sources.listing import list_files
 
 
-def test_key_ranges_tile_and_cap():
+def test_key_ranges_tile():
     preds = key_range_predicates("id", 0, 1_000_000, 1_000)
     assert len(preds) == 1000 and preds[0] == "id >= 0 AND id < 1000" and preds[-1].endswith("id < 1000000")
-    capped = key_range_predicates("id", 0, 1_000_000, 1, max_ranges=100)
-    assert len(capped) == 100
     assert key_range_predicates("id", 5, 5, 10) == []
     assert key_range_predicates("id", 0, 25, 10)[-1] == "id >= 20 AND id < 25"
 

@@ -16,6 +16,7 @@ characters, so before a word there is only one state; a chunk has a larger matri
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,7 @@ MARK = "▁"
 #: Characters of a chunk; texts up to this length are one chunk.
 CHUNK = 1 << 16
 #: Distinct words whose pieces a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 #: A state: how many characters of a piece lie before the boundary, and the piece. "" before a text and before a word.
 State = tuple[int, str]
@@ -254,8 +255,14 @@ class _Encoder:
         return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """One encoder for each Python worker: later tasks find the words that earlier ones met."""
+    return _Encoder(path)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(path)
+    encoder = _encoder(path)
     for batch in batches:
         ids = []
         for value in batch["_text"]:
@@ -271,7 +278,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator
 
     A cut goes before a word where one begins in the chunk's last quarter, else anywhere.
     """
-    model = PieceModel(path)
+    model = _encoder(path).model
     for batch in batches:
         for key, value in zip(batch["row_key"].to_pylist(), batch["text"], strict=True):
             text = model.lead + value.as_py().replace(" ", MARK)
@@ -297,7 +304,7 @@ def _matrices(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
 
     Between the first and the last word that begins in a chunk all paths agree, so that stretch needs no weight.
     """
-    model = PieceModel(path)
+    model = _encoder(path).model
     kind = pa.struct([("back", pa.int32()), ("piece", pa.string())])
     schema = pa.schema([("row_key", pa.int64()), ("chunk", pa.int32()),
                         ("matrix", pa.list_(pa.struct([("entry", kind), ("leave", kind), ("weight", pa.float64())])))])
@@ -361,7 +368,7 @@ def _best_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _trace_back(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Ids of the pieces that begin in each chunk, given its states."""
-    encoder = _Encoder(path)
+    encoder = _encoder(path)
     model = encoder.model
     for batch in batches:
         rows = []
@@ -394,7 +401,7 @@ def decode(docs: DataFrame, model_path: str, token_ids: str = "token_ids", name:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    model = PieceModel(path)
+    model = _encoder(path).model
     shown = [bytes([int(t[3:5], 16)]) if k == 6 else b"" if k == 3 else " \u2047 ".encode() if k == 2
              else t.replace(MARK, " ").encode() for t, k in zip(model.texts, model.kinds, strict=True)]
     data = np.frombuffer(b"".join(shown), np.uint8)

@@ -16,7 +16,7 @@ from opsflow.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose worst passage is more likely than not to be toxic go."""
+    """Documents that are toxic with a probability of at least 70 % go."""
     return queries.score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).filter(
         F.col("toxicity") < 0.7).select(*docs.columns)
 

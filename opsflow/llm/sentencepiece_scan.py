@@ -15,9 +15,10 @@ characters, so before a word there is only one state; a chunk has a larger matri
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ MARK = "▁"
 #: Characters of a chunk; texts up to this length are one chunk.
 CHUNK = 1 << 16
 #: Distinct words whose pieces a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+
+_WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 #: A state: how many characters of a piece lie before the boundary, and the piece. "" before a text and before a word.
 State = tuple[int, str]
@@ -64,6 +67,12 @@ class PieceModel:
         self.unknown = self.kinds.index(2)
         self.least = min(self.scores.values()) - 10
         self.longest = max(map(len, self.ids))
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids}
+        self.begun: dict[str, str] = {}  # of each text that begins a piece, the longest piece that begins it
+        for piece in self.ids:
+            for n in range(2, len(piece) + 1):
+                begin = piece[:n]
+                self.begun[begin] = begin if begin in self.ids else self.begun.get(begin[:-1], begin[0])
         self.agree: dict[tuple[str, str], bool] = {}
         self.built: dict[str, tuple | None] = {}
 
@@ -120,6 +129,9 @@ class PieceModel:
 
     def id_list(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that the model lacks becomes its bytes."""
+        out = list(map(self.ids.get, pieces))
+        if None not in out:
+            return out
         out = []
         for p in pieces:
             if p in self.ids:
@@ -160,6 +172,43 @@ class PieceModel:
             end -= len(pieces[-1])
         return pieces[::-1]
 
+    def best_path(self, word: str) -> list[str]:
+        """Pieces of the best path through a text that begins and ends where words do.
+
+        For a byte-pair model only one path has a finite weight. It is searched from the left, long pieces first; a place
+        where it cannot go on is left for good, as only one finite path leads to each place.
+        """
+        if self.unigram:
+            best: list[tuple[float, str] | None] = [(0.0, "")]
+            self.extend(word, best, len(word))
+            return self.trace(best, len(word), 0)
+        begun, shorter, agree, end = self.begun, self.shorter, self.agree, len(word)
+        pieces: list[str] = []
+        closed: set[int] = set()
+        at, before, piece = 0, "", None
+        while at < end:
+            if piece is None:
+                piece, n = word[at], 2
+                while (longer := begun.get(word[at:at + n])) and at + n <= end:
+                    piece = longer
+                    n += 1
+            while piece:
+                if at + len(piece) not in closed:
+                    apart = agree.get((before, piece))
+                    if apart or (apart is None and self.step(before, piece) is not None):
+                        break
+                piece = shorter[piece] if len(piece) > 1 else ""
+            if piece:
+                pieces.append(piece)
+                at += len(piece)
+                before, piece = piece, None
+            else:
+                closed.add(at)
+                at -= len(pieces.pop())
+                piece = shorter[before] if len(before) > 1 else ""
+                before = pieces[-1] if pieces else ""
+        return pieces
+
     def states(self, text: str, at: int) -> list[State]:
         """Every state that a path can have at a boundary: pieces that begin before it and reach it, or OPEN."""
         if is_open(text, at):
@@ -186,12 +235,7 @@ def words_of(text: str) -> list[str]:
     if MARK + MARK not in text:
         first, *rest = text.split(MARK)
         return ([first] if first else []) + [MARK + w for w in rest]
-    out, start = [], 0
-    for at in range(1, len(text)):
-        if text[at] == MARK and text[at - 1] != MARK:
-            out.append(text[start:at])
-            start = at
-    return out + [text[start:]]
+    return _WORDS.findall(text)
 
 
 def encode(docs: DataFrame, model_path: str, text: str = "text", chunk: int = CHUNK) -> DataFrame:
@@ -232,27 +276,18 @@ class _Encoder:
 
     def __init__(self, path: str):
         self.model = PieceModel(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         """Ids of a text that begins and ends where words do."""
         words = words_of(text)
         new = set(words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set(words)
-        before, best = "", [(0.0, "")]
-        for word in sorted(new):
-            same = 0  # paths to the places that the word shares with the one before it are known
-            for a, b in zip(before, word, strict=False):
-                if a != b:
-                    break
-                same += 1
-            del best[same + 1:]
-            self.model.extend(word, best, len(word))
-            self.known[word] = self.model.id_list(self.model.trace(best, len(word), 0))
-            before = word
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        for word in new:
+            self.known[word] = array("i", self.model.id_list(self.model.best_path(word))).tobytes()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -267,7 +302,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
         ids = []
         for value in batch["_text"]:
             text = value.as_py()
-            ids.append(np.array(encoder.ids(encoder.model.lead + text.replace(" ", MARK)) if text else [], np.int32))
+            ids.append(encoder.ids(encoder.model.lead + text.replace(" ", MARK) if text else ""))
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
         yield batch.set_column(batch.schema.get_field_index("token_ids"), "token_ids", column)
@@ -380,7 +415,7 @@ def _trace_back(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Rec
             if first < stop or is_open(text, stop):
                 ids = model.id_list(model.trace(model.leave(text[:first], start, first, entry), first, begin)) \
                     if first > start else []
-                ids += encoder.ids(text[first:last]) if last > first else []
+                ids += encoder.ids(text[first:last]).tolist() if last > first else []
                 ids += model.id_list(model.trace(model.leave(text, last, stop, OPEN), end, last)) if last < stop else []
             else:
                 ids = model.id_list(model.trace(model.leave(text, start, stop, entry), end, begin))

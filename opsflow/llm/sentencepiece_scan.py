@@ -36,8 +36,6 @@ CHUNK = 1 << 16
 #: Distinct words whose pieces a task remembers.
 REMEMBERED = 400_000
 
-_WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-
 #: A state: how many characters of a piece lie before the boundary, and the piece. "" before a text and before a word.
 State = tuple[int, str]
 OPEN: State = (0, "")
@@ -63,6 +61,7 @@ class PieceModel:
         self.scores = {p.piece: p.score for p in model.pieces if p.type in (1, 4)}
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("a piece holds a word mark after other characters")
+        self.words_of = self.word_pattern().findall
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
         self.unknown = self.kinds.index(2)
         self.least = min(self.scores.values()) - 10
@@ -76,6 +75,14 @@ class PieceModel:
         self.agree: dict[tuple[str, str], bool] = {}
         self.built: dict[str, tuple | None] = {}
 
+    def word_pattern(self) -> re.Pattern:
+        """Cuts texts only where no piece can lie: before word marks and, if the pieces allow, around runs of letters."""
+        letters = "".join(sorted({c for p in self.ids if len(p) > 1 for c in p if c.isalpha()}))
+        runs = re.compile(f"{MARK}*[{letters}]+|{MARK}*[^{letters}{MARK}]+|{MARK}+") if letters else None
+        if runs and all(runs.fullmatch(p) for p in self.ids):
+            return runs
+        return re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+
     def step(self, before: str, piece: str) -> float | None:
         """Weight of ``piece`` after ``before``; None for minus infinity."""
         if self.unigram:
@@ -194,7 +201,7 @@ class PieceModel:
                     n += 1
             while piece:
                 if at + len(piece) not in closed:
-                    apart = agree.get((before, piece))
+                    apart = agree.get((before, piece)) if before else True
                     if apart or (apart is None and self.step(before, piece) is not None):
                         break
                 piece = shorter[piece] if len(piece) > 1 else ""
@@ -230,14 +237,6 @@ def is_open(text: str, at: int) -> bool:
     return at in (0, len(text)) or text[at] == MARK != text[at - 1]
 
 
-def words_of(text: str) -> list[str]:
-    """Cut before every word mark that follows another character."""
-    if MARK + MARK not in text:
-        first, *rest = text.split(MARK)
-        return ([first] if first else []) + [MARK + w for w in rest]
-    return _WORDS.findall(text)
-
-
 def encode(docs: DataFrame, model_path: str, text: str = "text", chunk: int = CHUNK) -> DataFrame:
     """Return ``docs`` plus ``token_ids``, as the sentencepiece library encodes ``text`` with this model.
 
@@ -280,7 +279,7 @@ class _Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of a text that begins and ends where words do."""
-        words = words_of(text)
+        words = self.model.words_of(text)
         new = set(words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()

@@ -42,7 +42,24 @@ def scheduled(external_trigger: str = "external_trigger") -> Column:
     return F.coalesce(F.col(external_trigger) == F.lit(False), F.lit(False))
 
 
-def expire_keep_last(df: DataFrame, age_col: str, limit: Column, keep: KeepLast) -> DataFrame:
+@dataclass(frozen=True)
+class Policy:
+    """What expires in one table: rows whose age column has reached the limit (``strict``: has passed it), except those
+    that ``keep`` protects."""
+
+    table: str
+    key: str
+    age_column: str
+    strict: bool = False
+    keep: KeepLast | None = None
+
+    def expired(self, df: DataFrame, limit: Column) -> DataFrame:
+        if self.keep is not None:
+            return expire_keep_last(df, self.age_column, limit, self.keep, self.strict)
+        return df.where(is_expired(F.col(self.age_column), limit, self.strict))
+
+
+def expire_keep_last(df: DataFrame, age_col: str, limit: Column, keep: KeepLast, strict: bool = False) -> DataFrame:
     """Rows that are old and not protected by the keep-last rule.
 
     The protected times come from a map-side-combined ``max`` per group (one row per group), so a workflow
@@ -50,7 +67,7 @@ def expire_keep_last(df: DataFrame, age_col: str, limit: Column, keep: KeepLast)
     """
     eligible = keep.eligible if keep.eligible is not None else scheduled()
     latest = df.where(eligible).groupBy(keep.group_by).agg(F.max(age_col).alias("_protected"))
-    old = df.where(is_expired(F.col(age_col), limit))
+    old = df.where(is_expired(F.col(age_col), limit, strict))
     if keep.scope == "global":
         protected = latest.select(F.col("_protected").alias(age_col)).where(F.col(age_col).isNotNull()).distinct()
         return old.join(protected, age_col, "left_anti")

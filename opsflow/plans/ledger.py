@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from opsflow.sources import store
 from opsflow.sources.files import write_documents
 from opsflow.sources.tables import read_table
 
+REVENUE_COLUMNS = "day date, vou_trx_wibo_voucher_id bigint, postings bigint, revenue decimal(38,2)"
+REVENUE_DAYS = "revenue/"
+
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
@@ -118,16 +123,25 @@ def voucher_revenue_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Voucher revenue per transaction day and voucher, the table the hourly refresh keeps current."""
     return shape(
         L.voucher_revenue(_t(spark, base_dir, "ledger")),
-        "day date, vou_trx_wibo_voucher_id bigint, postings bigint, revenue decimal(38,2)",
+        REVENUE_COLUMNS,
     )
 
 
-def refresh_voucher_revenue(ledger: DataFrame, table_path: str, as_of: str, delta_days: int = -5) -> None:
-    """Rewrite the days ``[as_of + delta_days, as_of]`` of the revenue table, leaving other days in place."""
-    (
-        L.voucher_revenue(ledger, as_of=as_of, delta_days=delta_days).hint("rebalance", "day")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
-    )
+def refresh_voucher_revenue(ledger: DataFrame, table_root: str, as_of: str, delta_days: int = -5) -> None:
+    """Replace the days ``[as_of + delta_days, as_of]`` of the revenue table in one step, leaving other days in place.
+
+    A day of the window that has no voucher postings any more has no rows afterwards.
+    """
+    last = dt.date.fromisoformat(as_of)
+    days = [(last - dt.timedelta(days=n)).isoformat() for n in range(-delta_days + 1)]
+    fresh = L.voucher_revenue(ledger, as_of=as_of, delta_days=delta_days).withColumn("stored_day", F.col("day"))
+    store.commit(ledger.sparkSession, table_root, {}, partitioned=[(REVENUE_DAYS, fresh, "stored_day", days)])
+
+
+def voucher_revenue_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The revenue table as last refreshed."""
+    days = store.read_parts(spark, table_root, REVENUE_DAYS)
+    return spark.createDataFrame([], REVENUE_COLUMNS) if days is None else shape(days, REVENUE_COLUMNS)
 
 
 def initial_document_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ from opsflow.sources.tables import read_table
 NOW = "2024-03-31 00:00:00"
 ROW_COLUMNS = "table_name string, row_key string"
 
+DAILY_CLEANUP = (
+    R.Policy("workflows", "dag_id", "last_parsed_time"),
+    R.Policy("dag_runs", "id", "execution_date", keep=R.KeepLast("dag_id", scope="global")),
+)
+PURGE = (
+    R.Policy("workflows", "dag_id", "last_parsed_time", strict=True),
+    R.Policy("dag_runs", "id", "start_date", strict=True),
+)
+
 
 def _expired(spark: SparkSession, base_dir: str, now: str, max_age_days: int | None):
     limit = R.cutoff(now, max_age_days)
@@ -99,44 +110,38 @@ def dag_run_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> Dat
 
 
 def apply_retention(spark: SparkSession, metadata_root: str, now: str = NOW, max_age_days: int | None = 2,
-                    dry_run: bool = False) -> DataFrame:
-    """Apply the cleanup to the metadata store at ``metadata_root`` (parts ``dag_runs`` and ``workflows``).
+                    dry_run: bool = False, policies: Sequence[R.Policy] = DAILY_CLEANUP,
+                    offset_hours: int | None = None) -> DataFrame:
+    """Delete what the policies expire from the metadata store at ``metadata_root``; returns the deleted rows' keys.
 
-    Tags of expired workflows go first: they live in a ``workflow_tags`` part derived before the workflows are
-    rewritten. All survivors are committed together as one new version. A missing part skips its policy. In
-    dry-run mode nothing is written and the counts are returned.
+    Each policy names a part of the store; a part that is not there is left out. When workflows expire, their tags go with
+    them: the ``workflow_tags`` part holds the tags of the others. All survivors are committed together as one new
+    version. In dry-run mode nothing is written.
     """
-    version = store.current_version(spark, metadata_root)
-    parts = {}
-    if version is not None:
-        for name in ("dag_runs", "workflows"):
-            try:
-                parts[name] = store.read(spark, metadata_root, name)
-            except Exception:
-                continue
-    limit = R.cutoff(now, max_age_days)
-    removed = []
+    limit = R.cutoff(now, max_age_days, offset_hours)
+    report = spark.createDataFrame([], ROW_COLUMNS)
     survivors = {}
-    if "workflows" in parts:
-        wf = parts["workflows"]
-        gone = wf.where(R.is_expired(F.col("last_parsed_time"), limit))
-        tags = wf.select("dag_id", F.explode("tags").alias("tag"))
-        survivors["workflow_tags"] = tags.join(gone.select("dag_id"), "dag_id", "left_anti")
-        survivors["workflows"] = wf.join(gone.select("dag_id"), "dag_id", "left_anti")
-        removed.append(gone.select(F.lit("workflows").alias("table_name"), F.col("dag_id").alias("row_key")))
-    if "dag_runs" in parts:
-        runs = parts["dag_runs"]
-        gone = R.expire_keep_last(runs, "execution_date", limit, R.KeepLast("dag_id", scope="global"))
-        survivors["dag_runs"] = runs.join(gone.select("id"), "id", "left_anti")
-        removed.append(gone.select(F.lit("dag_runs").alias("table_name"), F.col("id").cast("string").alias("row_key")))
-    report = removed[0] if removed else spark.createDataFrame([], ROW_COLUMNS)
-    for extra in removed[1:]:
-        report = report.unionByName(extra)
+    for policy in policies:
+        if not store.has_part(spark, metadata_root, policy.table):
+            continue
+        rows = store.read(spark, metadata_root, policy.table)
+        gone = policy.expired(rows, limit)
+        survivors[policy.table] = rows.join(gone.select(policy.key), policy.key, "left_anti")
+        if policy.table == "workflows":
+            survivors["workflow_tags"] = survivors[policy.table].select("dag_id", F.explode("tags").alias("tag"))
+        report = report.unionByName(gone.select(
+            F.lit(policy.table).alias("table_name"), F.col(policy.key).cast("string").alias("row_key")))
     if not dry_run and survivors:
         store.commit(spark, metadata_root, survivors)
     return report
 
 
+def purge_metastore(spark: SparkSession, metadata_root: str, run_ts: str = NOW, offset_hours: int = 41,
+                    dry_run: bool = False) -> DataFrame:
+    """Delete runs and workflows strictly older than the run time minus 41 hours; returns the deleted rows' keys."""
+    return apply_retention(spark, metadata_root, run_ts, dry_run=dry_run, policies=PURGE, offset_hours=offset_hours)
+
+
 _RUNS_EXPIRED_SQL = """
 SELECT id FROM dag_runs
 WHERE execution_date <= TIMESTAMPTZ '2024-03-31 00:00:00+00' - INTERVAL 2 DAY

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,17 @@ def meta(spark: SparkSession, root: str) -> dict:
     return {} if pointer is None else dict(pointer.get("meta", {}))
 
 
+@contextmanager
+def staging(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new folder below ``root`` for data that only this run needs; it is removed when the block ends."""
+    fs, jvm = _fs(spark, root)
+    path = f"{root}/_staging/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
+
 def commit(
     spark: SparkSession,
     root: str,
@@ -81,12 +94,14 @@ def commit(
     """Write the changed parts into a new version folder, then publish all parts in one atomic step.
 
     Each ``(prefix, df, column, values)`` in ``partitioned`` writes ``df`` once, split by ``column``, and
-    publishes each written value as its own part ``<prefix>column=value``; values not written keep their
-    earlier folders, so a commit rewrites only the buckets it touches.
+    publishes each written value as its own part ``<prefix>column=value``; values not listed keep their
+    earlier folders, so a commit rewrites only the buckets it touches. A listed value without rows has no part any more.
     """
     version = f"v-{uuid.uuid4().hex}"
     before = _pointer(spark, root) or {"number": 0, "parts": {}, "meta": {}}
     folders, number = dict(before["parts"]), before["number"] + 1
+    fs, jvm = _fs(spark, root)
+    Path = jvm.org.apache.hadoop.fs.Path
     for name, df in changed.items():
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
         folders[name] = f"{version}/{name}"
@@ -94,9 +109,11 @@ def commit(
         df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(
             f"{root}/{version}/split-{i}")
         for value in set(values):
-            folders[f"{prefix}{column}={value}"] = f"{version}/split-{i}/{column}={value}"
-    fs, jvm = _fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
+            folder = f"{version}/split-{i}/{column}={value}"
+            if fs.exists(Path(f"{root}/{folder}")):
+                folders[f"{prefix}{column}={value}"] = folder
+            else:
+                folders.pop(f"{prefix}{column}={value}", None)
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -47,13 +48,25 @@ def test_voucher_refresh_rewrites_only_its_window(spark, small_dir, tmp_path):
     table = str(tmp_path / "revenue")
     ledger.refresh_voucher_revenue(ledger_df, table, "2024-03-31")
     ledger.refresh_voucher_revenue(ledger_df, table, "2024-03-10")
-    days = {r.day for r in spark.read.parquet(table).select("day").distinct().collect()}
+    days = {r.day for r in ledger.voucher_revenue_table(spark, table).select("day").distinct().collect()}
     every = {r.day for r in ledger.voucher_revenue_refresh(spark, small_dir).select("day").distinct().collect()}
     window = {d for d in every if dt.date(2024, 3, 5) <= d <= dt.date(2024, 3, 10)
               or dt.date(2024, 3, 26) <= d <= dt.date(2024, 3, 31)}
     assert days == window
 
 
+def test_voucher_refresh_empties_days_without_vouchers(spark, tmp_path):
+    table = str(tmp_path / "revenue")
+    rows = "trn_date timestamp_ntz, vou_trx_wibo_voucher_id long, amount decimal(18,2)"
+    day = [dt.datetime(2024, 3, d, 12) for d in (1, 9, 10)]
+    before = spark.createDataFrame([(d, 7, Decimal(5)) for d in day], rows)
+    ledger.refresh_voucher_revenue(before, table, "2024-03-10", -10)
+    after = spark.createDataFrame([(day[0], 7, Decimal(8)), (day[1], None, Decimal(5)), (day[2], 7, Decimal(6))], rows)
+    ledger.refresh_voucher_revenue(after, table, "2024-03-10")
+    assert sorted(map(tuple, ledger.voucher_revenue_table(spark, table).collect())) == [
+        (dt.date(2024, 3, 1), 7, 1, Decimal(5)), (dt.date(2024, 3, 10), 7, 1, Decimal(6))]
+
+
 def test_rebuild_is_one_published_version(spark, small_dir, tmp_path):
     root = str(tmp_path / "built")
     v1 = ledger.rebuild_ledger_payment_table(spark, small_dir, root)
@@ -100,6 +113,21 @@ def test_apply_retention_commits_survivors_and_tags_first(spark, small_dir, tmp_
     assert retention.apply_retention(spark, empty).count() == 0
 
 
+def test_purge_deletes_what_is_past_the_hours(spark, tmp_path):
+    root = str(tmp_path / "meta")
+    old, edge, new = "2024-03-29 06:59:59", "2024-03-29 07:00:00", "2024-03-30 00:00:00"
+    runs = spark.createDataFrame([(1, "a", old), (2, "a", edge), (3, "b", new), (4, "b", None)],
+                                 "id long, dag_id string, start string")
+    flows = spark.createDataFrame([("a", ["x", "y"], old), ("b", ["x"], edge)], "dag_id string, tags array<string>, seen string")
+    store.commit(spark, root, {
+        "dag_runs": runs.select("id", "dag_id", F.to_timestamp("start").alias("start_date")),
+        "workflows": flows.select("dag_id", "tags", F.to_timestamp("seen").alias("last_parsed_time"))})
+    gone = retention.purge_metastore(spark, root, "2024-03-31 00:00:00")
+    assert sorted(map(tuple, gone.collect())) == [("dag_runs", "1"), ("workflows", "a")]
+    assert sorted(r.id for r in store.read(spark, root, "dag_runs").collect()) == [2, 3, 4]
+    assert [tuple(r) for r in store.read(spark, root, "workflow_tags").collect()] == [("b", "x")]
+
+
 def test_monitor_writes_alerts_and_digests(spark, small_dir, tmp_path):
     a, d = str(tmp_path / "alerts"), str(tmp_path / "digest")
     sessions.write_session_monitor(read_table(spark, small_dir, "sessions"), a, d)

@@ -2,10 +2,10 @@
 
 Learning counts in how many toxic and clean texts each word occurs. Log-odds with an informative Dirichlet prior (half a
 text, and the word's share in all texts) give every word a score, and only words that occur in toxic texts far more often
-than chance explains keep it; any other word costs a small constant. One linear scan per text finds each passage whose running sum is
-positive and where it peaks. High peaks also arise by chance, more of them in longer texts, so clean texts set apart
-calibrate the tail: peaks above a threshold fall off exponentially, which gives the number expected by chance. Bayes' rule
-turns that and the share of toxic texts into a probability.
+than chance explains keep it; any other word costs a small constant. One linear scan per text finds all maximal scoring
+passages, also weaker ones after a stronger one. High sums also arise by chance, more of them in longer texts, so clean texts
+set apart calibrate the tail: sums above a threshold fall off exponentially, which gives the number expected by chance. Bayes'
+rule turns that and the share of toxic texts into a probability.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from opsflow.llm.packing import pack, unpack
 #: Labelled texts that one model learns from at most, and words it can keep.
 SAMPLE_ROWS, MAX_TERMS = 40_000, 100_000
 #: Weight of the words' shares in the prior, in texts; least log-odds and evidence (log-likelihood ratio against an equal
-#: share in both kinds) of a scoring word; cost of any other word; least peak of a passage.
+#: share in both kinds) of a scoring word; cost of any other word; least sum of a passage.
 PRIOR, LEAST_SCORE, LEAST_EVIDENCE, COST, TAIL = 10.0, 3.5, 9.0, 0.02, 3.5
 
 
@@ -144,21 +144,27 @@ def _scan(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[p
 
 
 def segments(places: list[int], scores: list[float]) -> list[dict]:
-    """Passages whose sum exceeds TAIL, from the scored words in order; every word between them costs COST."""
-    out = []
-    total = peak = 0.0
-    start = stop = last = -1
+    """All maximal scoring passages (Ruzzo and Tompa) with a sum above TAIL, from the scored words in order.
+
+    Every word between scored ones costs COST. No passage can be lengthened or cut to a higher sum, and none overlap.
+    """
+    out, found = [], []  # found: start, stop, running sum before and after, nearest earlier one with a lower sum before
+    total, last = 0.0, -1
     for place, score in zip(places, scores, strict=True):
         total -= COST * (place - last - 1)
-        if total <= 0:
-            if peak > TAIL:
-                out.append({"start": start, "stop": stop, "score": peak})
-            total = peak = 0.0
-            start = place
-        total += score
-        last = place
-        if total > peak:
-            peak, stop = total, place + 1
-    if peak > TAIL:
-        out.append({"start": start, "stop": stop, "score": peak})
-    return out
+        if total <= 0:  # what came before can only lower the sum of a later passage
+            out += found
+            found, total = [], 0.0
+        start, before, total, last = place, total, total + score, place
+        near = len(found) - 1
+        while near >= 0:
+            first, _, low, high, link = found[near]
+            if low < before:
+                if high >= total:
+                    break
+                start, before = first, low
+                del found[near:]
+            near = link
+        found.append((start, place + 1, before, total, near))
+    return [{"start": start, "stop": stop, "score": after - before} for start, stop, before, after, _ in out + found
+            if after - before > TAIL]

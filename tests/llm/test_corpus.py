@@ -203,6 +203,30 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.find_passages(table, nothing).agg(F.max("toxicity")).first()[0] == 0
 
 
+def test_weaker_toxic_passage_after_a_stronger_one():
+    found = toxicity.segments([0, 1, 2, 302], [5.0] * 4)
+    assert [(s["start"], s["stop"], round(s["score"], 6)) for s in found] == [(0, 3, 15), (302, 303, 5)]
+
+
+def test_toxic_passages_match_brute_force(monkeypatch):
+    monkeypatch.setattr(toxicity, "COST", 0.3)  # short texts then hold several passages
+
+    def best_first(costs, lo, hi):
+        sums = np.r_[0, np.cumsum(costs[lo:hi])]
+        score, start, stop = max(((sums[j] - sums[i], lo + i, lo + j) for i in range(hi - lo) for j in range(i + 1, hi - lo + 1)),
+                                 default=(0, lo, hi))
+        return [] if score <= 0 else best_first(costs, lo, start) + [(start, stop, round(score, 6))] + best_first(costs, stop, hi)
+
+    for seed in range(40):
+        pick = random.Random(seed)
+        places = sorted(pick.sample(range(150), 12))
+        scores = [pick.uniform(0.1, 1) if pick.random() < 0.6 else pick.uniform(3.6, 5) for _ in places]
+        costs = np.full(150, -toxicity.COST)
+        costs[places] = scores
+        want = [s for s in best_first(costs, 0, 150) if s[2] > toxicity.TAIL]
+        assert [(s["start"], s["stop"], round(s["score"], 6)) for s in toxicity.segments(places, scores)] == want
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, " ".join(words(80, i)) if i % 3 else "BUY ### " * (i % 40 + 5), int(i % 3 > 0)) for i in range(300)]
     table = quality.add_statistics(spark.createDataFrame([*rows, (-1, None, 1)], "doc_id long, text string, label int"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsflow.functions.frames import shape
@@ -67,17 +69,25 @@ def access_log_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
     return shape(A.hourly_transfer(_access(spark, base_dir)), "hour_start timestamp_ntz, id bigint")
 
 
+def _whole_hour(bound) -> Column:
+    """A bound as a local time. One off the hour is refused: it would replace an hour by a part of its rows."""
+    time = dt.datetime.fromisoformat(str(bound))
+    if time.tzinfo or time.minute or time.second or time.microsecond:
+        raise ValueError(f"{bound} is not a whole hour of local time")
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
 def transfer_hours(access: DataFrame, archive_path: str, start=None, end=None) -> DataFrame:
     """Copy the rows of ``[start, end)`` (all hours when not given) into the archive, one partition per hour.
 
-    Dynamic partition overwrite replaces exactly the hours written, so a rerun of an hour replaces it. The source
-    is only read. Returns the rows a purge would remove (the copied ids), for callers that enable it.
+    Bounds must be whole hours. Dynamic partition overwrite replaces exactly the hours written, so a rerun of an hour
+    replaces it. The source is only read. Returns the rows a purge would remove (the copied ids), for callers that enable it.
     """
     rows = access
     if start is not None:
-        rows = rows.where(F.col("date_created") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col("date_created") >= _whole_hour(start))
     if end is not None:
-        rows = rows.where(F.col("date_created") < F.lit(end).cast("timestamp_ntz"))
+        rows = rows.where(F.col("date_created") < _whole_hour(end))
     tagged = A.hourly_transfer(rows)
     (
         tagged.hint("rebalance", "hour_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -170,9 +180,18 @@ def access_log_hourly_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return shape(hourly_export_rows(_access(spark, base_dir)), EXPORT_COLUMNS)
 
 
-def write_hourly_export(access: DataFrame, export_path: str) -> None:
-    """Write one headed CSV folder per hourly file; a rewrite of an hour replaces that hour only."""
-    rows = hourly_export_rows(access).drop("file_start", "file_end")
+def write_hourly_export(access: DataFrame, export_path: str, start=None, end=None) -> None:
+    """Write one headed CSV folder per hourly file inside ``[start, end]``; a rewrite of an hour replaces that hour only.
+
+    Bounds must be whole hours. ``access`` must hold all rows of the hours asked for, and of every hour without bounds:
+    a row on the hour also belongs to the file next to it, which is written only if it lies inside the bounds.
+    """
+    rows = hourly_export_rows(access)
+    if start is not None:
+        rows = rows.where((F.col("date_created") >= _whole_hour(start)) & (F.col("file_start") >= _whole_hour(start)))
+    if end is not None:
+        rows = rows.where((F.col("date_created") <= _whole_hour(end)) & (F.col("file_end") <= _whole_hour(end)))
+    rows = rows.drop("file_start", "file_end")
     (
         rows.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
         .partitionBy("file_name").csv(export_path)

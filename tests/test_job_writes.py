@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsflow.plans import access, files, ledger, lineage, probes, retention, sessions
@@ -31,6 +32,38 @@ def test_hourly_export_files(spark, small_dir, tmp_path):
     assert any(d.startswith("file_name=ADM_TRX_LOG2024-03-") for d in os.listdir(out))
 
 
+@pytest.fixture
+def requests(spark):
+    """Requests of three hours, two of them on the hour."""
+    times = ["09:30:00", "10:00:00", "10:05:00", "10:30:00", "11:00:00", "11:30:00"]
+    return spark.createDataFrame([(i, f"2024-03-05 {t}") for i, t in enumerate(times)], "id long, t string").select(
+        "id", F.col("t").cast("timestamp_ntz").alias("date_created"))
+
+
+def test_transfer_keeps_neighbouring_hours(spark, requests, tmp_path):
+    archive = str(tmp_path / "archive")
+    access.transfer_hours(requests, archive)
+    for start, end in (("10:15:00", "11:15:00"), ("10:00:00", "11:00:01"), ("10:15:00", "11:00:00")):
+        with pytest.raises(ValueError, match="whole hour"):
+            access.transfer_hours(requests, archive, f"2024-03-05 {start}", f"2024-03-05 {end}")
+    access.transfer_hours(requests, archive, dt.datetime(2024, 3, 5, 10), "2024-03-05 11:00:00")
+    assert sorted(r.id for r in spark.read.parquet(archive).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_export_of_one_hour_keeps_neighbouring_files(spark, requests, tmp_path):
+    out = str(tmp_path / "export")
+    files_now = lambda: sorted((r.file_name, r.id) for r in spark.read.option("header", "true").csv(out).collect())
+    access.write_hourly_export(requests, out)
+    before = files_now()
+    bounds = "2024-03-05 10:00:00", "2024-03-05 11:00:00"
+    access.write_hourly_export(requests.where(F.col("date_created").between(*[F.lit(b).cast("timestamp_ntz") for b in bounds])),
+                               out, *bounds)
+    assert files_now() == before and len(before) == 8
+    alone = str(tmp_path / "alone")
+    access.write_hourly_export(requests, alone, *bounds)
+    assert sum(d.startswith("file_name=") for d in os.listdir(alone)) == 1
+
+
 def test_replay_run_rerun_does_not_duplicate(spark, small_dir, tmp_path):
     ledger_df = read_table(spark, small_dir, "ledger")
     shadow = str(tmp_path / "shadow")

@@ -83,10 +83,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
 
 
 def _same_id(sets: DataFrame) -> DataFrame:
-    """Links between different sets that stand under one id."""
-    own = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.min("set_key").alias("a"), F.max("set_key").alias("b"))
-    return own.filter("a < b").select("a", "b")
+    """Links from the smallest of the sets that stand under one id to each of the others."""
+    own = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").select("doc_id", "set_key")
+    several = own.groupBy("doc_id").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).filter("a < b")
+    return own.join(several.select("doc_id", "a"), "doc_id").filter("a < set_key").select(
+        "a", F.col("set_key").alias("b")).distinct()
 
 
 def _band(size: Column, percent: int) -> Column:

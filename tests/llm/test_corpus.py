@@ -165,6 +165,13 @@ def test_fingerprints_follow_edits(docs, texts, spark):
     assert bits(0, 2) < 25 < 40 < bits(0, 11)
 
 
+def test_all_texts_of_one_id_lead_to_it(spark):
+    different = [" ".join(words(40, 50 + i)) for i in range(5)]
+    rows = [(i, t) for i, t in enumerate(different)] + [(9, t) for t in different]
+    groups = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_close_fingerprints_are_all_found(spark):
     pick = random.Random(1)
     values = [pick.getrandbits(128) for _ in range(40)]

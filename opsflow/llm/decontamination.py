@@ -53,9 +53,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: in
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark passage occurs, with their columns unchanged."""
+    """The rows of ``docs`` that share no ``min_words`` consecutive words with a benchmark item, with their columns unchanged.
+
+    Shorter items are ignored: a word or two of them stand in most clean documents.
+    """
     marked = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return find_benchmark_passages(marked, benchmark, min_words).filter("size(hits) = 0").select("row.*")
+    return find_benchmark_passages(marked, benchmark, min_words).filter(F.col("longest") < min_words).select("row.*")
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:

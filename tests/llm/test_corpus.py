@@ -245,6 +245,13 @@ def test_quality_on_held_out_texts(spark):
     assert np.exp(one_kind.intercept) > 1
 
 
+def test_short_benchmark_items_drop_no_documents(spark):
+    long = " ".join(words(15, 70))
+    table = spark.createDataFrame([(1, "the clean text"), (2, f"the {long}"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the"), (2, "clean text"), (3, long), (None, "text")], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.drop_contaminated(table, items).collect()} == {1, 3}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -142,6 +142,6 @@ def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document with the sentencepiece model, decode it again and tell whether the text came back."""
     docs = _read(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    done = sentencepiece_scan.decode(sentencepiece_scan.encode(docs, model), model)
+    done = sentencepiece_scan.encode(docs, model, decoded="decoded")
     return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
                        (F.col("decoded") == F.translate("text", sentencepiece_scan.MARK, " ")).alias("exact"))

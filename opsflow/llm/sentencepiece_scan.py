@@ -33,37 +33,43 @@ from opsflow.llm.storage import stored
 MARK = "▁"
 #: Characters of a chunk; texts up to this length are one chunk.
 CHUNK = 1 << 16
-#: Distinct words whose pieces a task remembers.
-REMEMBERED = 400_000
+#: Bytes that a task spends on remembered words, and on remembered pairs of neighbouring pieces.
+WORD_BYTES, PAIR_BYTES = 64 << 20, 48 << 20
+#: What a remembered entry takes besides its text and ids: objects and a place in the dictionary.
+ENTRY_BYTES = 200
 
 #: A state: how many characters of a piece lie before the boundary, and the piece. "" before a text and before a word.
 State = tuple[int, str]
 OPEN: State = (0, "")
 
 
+def _model_file(path: str):
+    """The parsed model file."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(path, "rb") as file:
+        model.ParseFromString(file.read())
+    return model
+
+
 class PieceModel:
     """Pieces of a sentencepiece model file and the weight of each step from piece to piece."""
 
     def __init__(self, path: str):
-        from sentencepiece import sentencepiece_model_pb2
-
-        model = sentencepiece_model_pb2.ModelProto()
-        with open(path, "rb") as file:
-            model.ParseFromString(file.read())
+        model = _model_file(path)
         rules = model.normalizer_spec
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only models that leave texts as they are can be scanned")
         self.lead = MARK if rules.add_dummy_prefix else ""
         self.unigram = model.trainer_spec.model_type == 1
-        self.texts = [p.piece for p in model.pieces]
-        self.kinds = [p.type for p in model.pieces]
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type in (1, 4)}
         self.scores = {p.piece: p.score for p in model.pieces if p.type in (1, 4)}
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("a piece holds a word mark after other characters")
         self.words_of = self.word_pattern().findall
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
-        self.unknown = self.kinds.index(2)
+        self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == 2)
         self.least = min(self.scores.values()) - 10
         self.longest = max(map(len, self.ids))
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids}
@@ -91,7 +97,7 @@ class PieceModel:
             return 0.0
         pair = (before, piece)
         if pair not in self.agree:
-            if len(self.agree) > 4 * REMEMBERED:
+            if len(self.agree) * ENTRY_BYTES > PAIR_BYTES:
                 self.agree.clear()
             self.agree[pair] = self.stay_apart(before, piece)
         return 0.0 if self.agree[pair] else None
@@ -237,19 +243,26 @@ def is_open(text: str, at: int) -> bool:
     return at in (0, len(text)) or text[at] == MARK != text[at - 1]
 
 
-def encode(docs: DataFrame, model_path: str, text: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, text: str = "text", chunk: int = CHUNK, decoded: str | None = None) -> DataFrame:
     """Return ``docs`` plus ``token_ids``, as the sentencepiece library encodes ``text`` with this model.
 
-    Texts of more than ``chunk`` characters are spread over tasks. ``model_path`` must be readable on every executor. Null and empty texts have no tokens. Every text is encoded whole;
-    rows with equal texts are encoded alike.
+    Texts of more than ``chunk`` characters are spread over tasks. ``model_path`` must be readable on every executor. Null and
+    empty texts have no tokens. Every text is encoded whole; rows with equal texts are encoded alike. A column of ``docs`` named
+    like an added one is replaced.
+
+    ``decoded`` names one more column for what the tokens decode to, as :func:`decode` gives it. The task that encodes a text
+    then decodes it too, which takes one Python process where two calls in a row take two.
     """
-    rows = pack(docs, text, token_ids="cast(array() as array<int>)")
+    added = {"token_ids": "cast(array() as array<int>)"} | ({decoded: "''"} if decoded else {})
+    rows = pack(docs, text, **added)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema])
     giant = F.coalesce(F.char_length("_text"), F.lit(0)) > chunk
-    short = rows.filter(~giant).mapInArrow(lambda b: _encode(b, model_path), schema)
-    long_rows = rows.filter(giant).drop("token_ids").withColumn("row_key", F.xxhash64("_text"))
+    short = rows.filter(~giant).mapInArrow(lambda b: _encode(b, model_path, decoded), schema)
+    long_rows = rows.filter(giant).drop(*added).withColumn("row_key", F.xxhash64("_text"))
     ids = encode_long(long_rows.select("row_key", F.col("_text").alias("text")).dropDuplicates(["row_key"]), model_path, chunk)
-    return unpack(short.unionByName(long_rows.join(ids, "row_key").select(*rows.columns)), docs, text, ["token_ids"])
+    if decoded:
+        ids = decode(ids, model_path, name=decoded)
+    return unpack(short.unionByName(long_rows.join(ids, "row_key").select(*rows.columns)), docs, text, list(added))
 
 
 def encode_long(texts: DataFrame, model_path: str, chunk: int = CHUNK) -> DataFrame:
@@ -276,16 +289,19 @@ class _Encoder:
     def __init__(self, path: str):
         self.model = PieceModel(path)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of a text that begins and ends where words do."""
         words = self.model.words_of(text)
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        if new and self.size > WORD_BYTES:
             self.known.clear()
+            self.size = 0
             new = set(words)
         for word in new:
-            self.known[word] = array("i", self.model.id_list(self.model.best_path(word))).tobytes()
+            self.known[word] = ids = array("i", self.model.id_list(self.model.best_path(word))).tobytes()
+            self.size += len(word) + len(ids) + ENTRY_BYTES
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
 
@@ -295,16 +311,23 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], path: str, decoded: str | None) -> Iterator[pa.RecordBatch]:
+    """Fill the column of ids, and that of decoded texts if it is named, a bounded number of text bytes at a time."""
     encoder = _encoder(path)
     for batch in batches:
-        ids = []
-        for value in batch["_text"]:
-            text = value.as_py()
-            ids.append(encoder.ids(encoder.model.lead + text.replace(" ", MARK) if text else ""))
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-        yield batch.set_column(batch.schema.get_field_index("token_ids"), "token_ids", column)
+        for rows, _, _ in W.text_slices(batch["_text"]):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            ids = []
+            for value in part["_text"]:
+                text = value.as_py()
+                ids.append(encoder.ids(encoder.model.lead + text.replace(" ", MARK) if text else ""))
+            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
+            part = part.set_column(part.schema.get_field_index("token_ids"), "token_ids", column)
+            if decoded:
+                texts = pa.array([_decoder(path).text(i) for i in ids], pa.string())
+                part = part.set_column(part.schema.get_field_index(decoded), decoded, texts)
+            yield part
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -434,20 +457,43 @@ def decode(docs: DataFrame, model_path: str, token_ids: str = "token_ids", name:
     return back.select(*[F.col("_row").getField(c).alias(c) for c in docs.columns if c != name], F.col("_text").alias(name))
 
 
+class _Decoder:
+    """The bytes that each piece stands for."""
+
+    def __init__(self, path: str):
+        model = _model_file(path)
+        self.lead = model.normalizer_spec.add_dummy_prefix
+        shown = [bytes([int(p.piece[3:5], 16)]) if p.type == 6 else b"" if p.type == 3 else " \u2047 ".encode() if p.type == 2
+                 else p.piece.replace(MARK, " ").encode() for p in model.pieces]
+        self.data = np.frombuffer(b"".join(shown), np.uint8)
+        self.ends = np.cumsum([len(b) for b in shown])
+        self.starts = self.ends - [len(b) for b in shown]
+
+    def text(self, ids: np.ndarray) -> str:
+        text = self.data[W.ranges(self.starts[ids], self.ends[ids])].tobytes().decode("utf-8", "replace")
+        return text[1:] if self.lead and text.startswith(" ") else text
+
+
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> _Decoder:
+    return _Decoder(path)
+
+
+#: Tokens decoded at once.
+_DECODED = 1 << 20
+
+
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    model = _encoder(path).model
-    shown = [bytes([int(t[3:5], 16)]) if k == 6 else b"" if k == 3 else " \u2047 ".encode() if k == 2
-             else t.replace(MARK, " ").encode() for t, k in zip(model.texts, model.kinds, strict=True)]
-    data = np.frombuffer(b"".join(shown), np.uint8)
-    ends = np.cumsum([len(b) for b in shown])
-    starts = ends - [len(b) for b in shown]
+    """Texts of lists of ids, a bounded number of ids or one list at a time."""
+    decoder = _decoder(path)
     for batch in batches:
         lists = batch["_ids"]
         first = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
         ids = lists.flatten().to_numpy(zero_copy_only=False)
-        texts = []
-        for lo, hi in zip(first[:-1], first[1:], strict=True):
-            part = ids[lo:hi]
-            text = data[W.ranges(starts[part], ends[part])].tobytes().decode("utf-8", "replace")
-            texts.append(text[1:] if model.lead and text.startswith(" ") else text)
-        yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(texts, pa.string())], ["_row", "_text"])
+        start = 0
+        while start < len(lists):
+            stop = max(start + 1, int(np.searchsorted(first, first[start] + _DECODED, "right")) - 1)
+            texts = [decoder.text(ids[lo:hi]) for lo, hi in zip(first[start:stop], first[start + 1:stop + 1], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["_row"].slice(start, stop - start), pa.array(texts, pa.string())],
+                                             ["_row", "_text"])
+            start = stop

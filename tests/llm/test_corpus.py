@@ -151,7 +151,7 @@ def test_pieces_equal_the_library_and_decode_back(spark, texts):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     done = sentencepiece_scan.decode(sentencepiece_scan.encode(table, path, chunk=700), path).collect()
     assert len(done) == len(rows)
-    for r in done:
+    for r in done + sentencepiece_scan.encode(table, path, chunk=700, decoded="decoded").collect():
         assert r.token_ids == library.encode(r.text or "")
         assert r.decoded == (r.text or "")
     counted = token_counts.count_tokens(table, path).collect()

@@ -41,7 +41,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the sentencepiece tokens of every text and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_scan.decode(sentencepiece_scan.encode(docs, model), model)
+    return sentencepiece_scan.encode(docs, model, decoded="decoded")
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from opsflow.llm import (
     decontamination,
     fingerprints,
     jaccard_join,
+    language_id,
     line_dedup,
     quality,
     sentencepiece_scan,
@@ -145,3 +146,11 @@ def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     done = sentencepiece_scan.encode(docs, model, decoded="decoded")
     return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
                        (F.col("decoded") == F.translate("text", sentencepiece_scan.MARK, " ")).alias("exact"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of learning."""
+    docs = _read(spark, base_dir, "documents")
+    profiles = language_id.fit(docs.filter(~_held_out(3, 1)))
+    found = language_id.identify(docs.select("doc_id", "text"), profiles, name="lang_pred")
+    return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", F.col("likeness").alias("score"))

@@ -79,10 +79,6 @@ class Cursor:
             return "time_only"
         return "full"
 
-    @property
-    def target(self) -> str:
-        return f"{self.database_name}.{self.table_name}".lower()
-
     def by_key(self) -> Column:
         if self.max_id is None:
             return F.lit(False)
@@ -171,17 +167,26 @@ def batch_marks(changed: DataFrame) -> DataFrame:
     )
 
 
-def capped_batch_bound(changed_keys: DataFrame, cap: int = BATCH_CAP) -> Column | None:
-    """The largest key of the ``cap`` lowest changed keys (keys are unique), as a scalar subquery.
+def capped_batch_bound(keys: DataFrame, cap: int = BATCH_CAP, sorted_at_most: int = 10_000) -> int | None:
+    """The largest of the ``cap`` lowest values of ``key`` (null for no keys); the batch itself is then a plain filter.
 
-    Only the key column goes through the top-k; the batch itself is then a plain distributed filter.
+    Keys are counted by ranges of equal width, the range that the cap falls into is cut finer, and so on until few enough keys
+    are left to sort. Only counts move between tasks until then, a thousand a round.
     """
-    return changed_keys.select("key").orderBy("key").limit(cap).agg(F.max("key")).scalar()
-
-
-def key_bucket(key: str, buckets: int) -> Column:
-    """Stable hash bucket of a key, for tables stored as independently rewritable buckets."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    low, high, n = keys.agg(F.min("key"), F.max("key"), F.count("key")).first()
+    if n <= cap:
+        return high
+    while True:
+        within = keys.where(F.col("key").between(low, high))
+        if n <= sorted_at_most or low == high:
+            return within.select("key").orderBy("key").limit(cap).agg(F.max("key")).first()[0]
+        shift = next(s for s in range(64) if (high >> s) - (low >> s) < 1000)
+        counts = within.groupBy(F.shiftright("key", shift).alias("range")).count().orderBy("range").collect()
+        for part, n in counts:
+            if n >= cap:
+                break
+            cap -= n
+        low, high = max(low, part << shift), min(high, (part + 1 << shift) - 1)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -225,15 +230,23 @@ def advance_cursors(cursors: DataFrame, marks: DataFrame, now: str, mode: str =
     )
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of the columns, each with its length, so that neither nulls nor shifted text can look alike."""
+    texts = [F.col(f"`{c}`").cast("string") for c in columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+
+
 def reconcile(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Keys missing from the target, present with any column different (null-safe), or extra in the target."""
+    """Keys missing from the target, present with any column different (null-safe), or extra in the target.
+
+    Rows are compared by digest, so only keys and digests are shuffled.
+    """
     cols = [c for c in source.columns if c != key]
-    s = source.select(key, F.struct(*cols).alias("_s"))
-    t = target.select(key, F.struct(*cols).alias("_t"))
-    j = s.join(t, key, "full")
+    s = source.select(key, row_digest(cols).alias("_s"))
+    t = target.select(key, row_digest(cols).alias("_t"))
     status = (
         F.when(F.col("_t").isNull(), F.lit("missing"))
         .when(F.col("_s").isNull(), F.lit("extra"))
-        .when(~F.col("_s").eqNullSafe(F.col("_t")), F.lit("different"))
+        .when(F.col("_s") != F.col("_t"), F.lit("different"))
     )
-    return j.select(key, status.alias("status")).where(F.col("status").isNotNull())
+    return s.join(t, key, "full").select(key, status.alias("status")).where(F.col("status").isNotNull())

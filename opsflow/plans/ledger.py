@@ -135,7 +135,9 @@ def refresh_voucher_revenue(ledger: DataFrame, table_root: str, as_of: str, delt
     last = dt.date.fromisoformat(as_of)
     days = [(last - dt.timedelta(days=n)).isoformat() for n in range(-delta_days + 1)]
     fresh = L.voucher_revenue(ledger, as_of=as_of, delta_days=delta_days).withColumn("stored_day", F.col("day"))
-    store.commit(ledger.sparkSession, table_root, {}, partitioned=[(REVENUE_DAYS, fresh, "stored_day", days)])
+    full = [r[0].isoformat() for r in fresh.select("stored_day").distinct().collect()]
+    store.commit(ledger.sparkSession, table_root, {}, partitioned=[(REVENUE_DAYS, fresh, "stored_day", full)],
+                 dropped=[f"{REVENUE_DAYS}stored_day={day}" for day in days if day not in full])
 
 
 def voucher_revenue_table(spark: SparkSession, table_root: str) -> DataFrame:

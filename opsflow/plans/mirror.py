@@ -1,14 +1,16 @@
 """Mirror jobs: the plan, changed rows, marks, lag, and the committed mirror cycle in two cursor modes.
 
-A cycle reads the cursor table, stages each cursor's batch once (marks are taken from the staged rows, so they
-always describe what was written), upserts the batches into their targets and publishes targets and cursors in
-one commit of the versioned store. A rerun after a failure before the commit sees the old cursors and produces
-the same batches; the upsert is idempotent, so targets and cursors come out the same.
+A cycle mirrors the tables of all cursors side by side. Each stages its batch once (marks are taken from the staged rows, so
+they always describe what was written), upserts it into the cursor's own target and publishes target and cursor in one commit.
+One table's failure leaves the others in sync. A rerun after a failure before the commit sees the old cursor and produces the
+same batch; the upsert is idempotent, so target and cursor come out the same.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from opsflow.functions.frames import shape
 from opsflow.functions.time import epoch_micros, ntz
 from opsflow.operators import mirror as M
 from opsflow.session import scratch_dir
-from opsflow.sources import store
+from opsflow.sources import ranges, store
 from opsflow.sources.files import read_delimited, write_delimited
 from opsflow.sources.tables import SYNC_CURSORS, read_table
 
@@ -30,6 +32,10 @@ REPORT_COLUMNS = (
     "id int, database_name string, table_name string, is_exists_id boolean, max_id bigint, values timestamp_ntz, "
     "last_sync_at timestamp_ntz, batch_rows bigint"
 )
+STATUS_COLUMNS = (
+    "id int, max_id bigint, values timestamp_ntz, last_sync_at timestamp_ntz, batch_rows bigint, target_rows bigint, "
+    "behind_rows bigint"
+)
 CURSOR_BACKUP = "cursors_backup"
 
 
@@ -95,18 +101,58 @@ def mirror_lag_report(spark: SparkSession, base_dir: str, now: str = NOW) -> Dat
                       "lag_seconds bigint, last_sync_at timestamp_ntz")
 
 
+def _cursor_root(store_root: str, cursor_id: int) -> str:
+    """The store of one cursor: its mark and its target, which are published together."""
+    return f"{store_root}/cursor-{cursor_id}"
+
+
 def load_cursors(spark: SparkSession, store_root: str, initial: DataFrame | None) -> DataFrame:
-    """The current cursor table: the store's committed cursors; else ``initial``; else the CSV backup.
+    """The current cursor table: the one of the last cycle; else ``initial``; else the CSV backup.
 
-    Cursors and targets are published together, so a store without cursors has no targets either. Marks from the backup
-    would skip every row that the lost targets held: they are cleared, and the next cycle loads the sources in full.
+    A mark holds only together with the target it was committed with, so marks come from the cursors' own stores. Without
+    target, marks from the backup would skip every row that the lost target held: they are cleared, and the next cycle loads
+    the source in full.
     """
     if store.has_part(spark, store_root, "cursors"):
-        return store.read(spark, store_root, "cursors")
-    if initial is not None:
-        return initial
-    saved = read_delimited(spark, f"{store_root}/{CURSOR_BACKUP}", SYNC_CURSORS)
-    return saved.withColumns({c: F.lit(None).cast(saved.schema[c].dataType) for c in ("max_id", "values")})
+        table = store.read(spark, store_root, "cursors")
+    elif initial is not None:
+        table = initial
+    else:
+        saved = read_delimited(spark, f"{store_root}/{CURSOR_BACKUP}", SYNC_CURSORS)
+        table = saved.withColumns({c: F.lit(None).cast(saved.schema[c].dataType) for c in ("max_id", "values")})
+    return _with_committed(spark, store_root, shape(table, CURSOR_COLUMNS))
+
+
+def _with_committed(spark: SparkSession, store_root: str, table: DataFrame) -> DataFrame:
+    """The cursor table with the rows that cursors have committed since."""
+    roots = [_cursor_root(store_root, r.id) for r in table.select("id").collect()]
+    done = [shape(store.read(spark, root, "cursor"), CURSOR_COLUMNS) for root in roots if store.has_part(spark, root, "cursor")]
+    if not done:
+        return table
+    committed = done[0]
+    for row in done[1:]:
+        committed = committed.unionByName(row)
+    return table.join(F.broadcast(committed.select("id")), "id", "left_anti").unionByName(committed)
+
+
+def _sync(spark: SparkSession, source: DataFrame, root: str, cursor_row: DataFrame, c: M.Cursor, now: str, mode: str,
+          cap: int | None, range_rows: int) -> None:
+    """Mirror one cursor's table and commit its target and its mark."""
+    with store.staging(spark, root) as staging:
+        rows = source.where(c.changed())
+        if cap is not None and c.max_id is not None:
+            bound = M.capped_batch_bound(rows.select(F.col(c.key_column).cast("long").alias("key")), cap)
+            rows = rows.where(F.col(c.key_column) <= F.lit(bound).cast("long"))
+        rows = rows.select(*c.columns)
+        rows.write.parquet(staging)
+        staged = spark.read.schema(rows.schema).parquet(staging)
+        change = F.col(c.change_column).cast("timestamp_ntz") if c.change_column else F.lit(None).cast("timestamp_ntz")
+        marks = staged.agg(
+            F.lit(c.id).cast("int").alias("cursor_id"), F.count(F.lit(1)).alias("batch_rows"),
+            F.max(F.col(c.key_column).cast("long")).alias("max_key"), F.max(change).alias("max_change"))
+        advanced = M.advance_cursors(cursor_row, marks, now, mode)
+        ranges.merge(spark, root, staged, c.key_column, lambda old, new: M.upsert(old, new, c.key_column),
+                     {"cursor": shape(advanced, f"{CURSOR_COLUMNS}, batch_rows bigint")}, range_rows=range_rows)
 
 
 def run_mirror_cycle(
@@ -117,65 +163,72 @@ def run_mirror_cycle(
     now: str = NOW,
     mode: str = "monotonic",
     cap: int | None = None,
-    buckets: int = 16,
+    range_rows: int = ranges.RANGE_ROWS,
     lookback_seconds: int = 0,
+    side_by_side: int = 4,
 ) -> DataFrame:
     """One mirror cycle for every enabled cursor; returns the committed cursor report.
 
-    Targets are stored in ``buckets`` key buckets (size them so one bucket stays around a gigabyte); the number is
-    kept with the first commit and holds for all later ones. A cycle
-    reads and rewrites only the buckets its batch touches. ``lookback_seconds`` re-reads changes just before
-    the time mark, for sources whose writers can commit late within the same second.
+    Every cursor has its own target, kept by key range, about ``range_rows`` rows each; a batch of new ids rewrites only the last
+    range. ``side_by_side`` tables are mirrored at a time. If some fail, the others are committed first, then an
+    ``ExceptionGroup`` names the failed ones; their marks and targets stay as they were.
 
-    ``mode="monotonic"`` reads every changed row and never moves a mark back. ``mode="compat"`` reads the
+    ``lookback_seconds`` re-reads changes just before the time mark, for sources whose writers can commit late within the same
+    second. ``mode="monotonic"`` reads every changed row and never moves a mark back. ``mode="compat"`` reads the
     ``cap`` (default 100,000) lowest changed keys when an id mark is set and lets the marks take the batch
     maxima, as the original job did.
     """
     if mode == "monotonic" and cap is not None:
         raise ValueError("a capped batch with monotonic cursors would skip the rows left past the cap")
-    cursors_df = shape(load_cursors(spark, store_root, initial_cursors), CURSOR_COLUMNS)
-    cursors = M.enabled_cursors(cursors_df, set(sources), lookback_seconds)
-    buckets = store.meta(spark, store_root).get("buckets", buckets)
+    table = load_cursors(spark, store_root, initial_cursors)
+    rows = table.collect()
+    table = spark.createDataFrame(rows, table.schema)
+    cursors = M.enabled_cursors(table, set(sources), lookback_seconds)
     if mode == "compat" and cap is None:
         cap = M.BATCH_CAP
-    with store.staging(spark, store_root) as staging:
-        marks, targets = [], []
-        for c in cursors:
-            src = sources[c.source_table]
-            rows = src.where(c.changed())
-            if cap is not None and c.max_id is not None:
-                keys = rows.select(F.col(c.key_column).cast("long").alias("key"))
-                bound = M.capped_batch_bound(keys, cap)
-                rows = rows.where(F.col(c.key_column) <= bound)
-            rows.select(*c.columns).write.parquet(f"{staging}/{c.id}")
-            staged = spark.read.parquet(f"{staging}/{c.id}")
-            change = F.col(c.change_column).cast("timestamp_ntz") if c.change_column else F.lit(None).cast("timestamp_ntz")
-            marks.append(staged.agg(
-                F.count(F.lit(1)).alias("batch_rows"), F.max(F.col(c.key_column).cast("long")).alias("max_key"),
-                F.max(change).alias("max_change"),
-            ).select(F.lit(c.id).cast("int").alias("cursor_id"), "*"))
-            prefix = f"target_{c.target}/"
-            keyed = staged.withColumn("bucket", M.key_bucket(c.key_column, buckets))
-            touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
-            old = store.read_parts(spark, store_root, prefix, names={f"{prefix}bucket={b}" for b in touched})
-            if old is None:
-                merged = keyed
-            else:
-                merged = M.upsert(old.withColumn("bucket", M.key_bucket(c.key_column, buckets)), keyed, c.key_column)
-            targets.append((prefix, merged, "bucket", touched))
-        mark_df = marks[0] if marks else spark.createDataFrame(
-            [], "cursor_id int, batch_rows bigint, max_key bigint, max_change timestamp_ntz")
-        for m in marks[1:]:
-            mark_df = mark_df.unionByName(m)
-        report = M.advance_cursors(cursors_df, mark_df, now, mode)
+
+    def sync(c: M.Cursor) -> None:
+        row = spark.createDataFrame([r for r in rows if r.id == c.id], table.schema)
+        _sync(spark, sources[c.source_table], _cursor_root(store_root, c.id), row, c, now, mode, cap, range_rows)
+
+    failed = {}
+    with ThreadPoolExecutor(side_by_side) as pool:
+        runs = {c: pool.submit(inheritable_thread_target(spark)(sync), c) for c in cursors}
+        for c, run in runs.items():
+            if error := run.exception():
+                error.add_note(f"while mirroring {c.database_name}.{c.table_name} (cursor {c.id})")
+                failed[c] = error
+    synced = [c.id for c in cursors if c not in failed]
+    if synced or not cursors:
+        counts = spark.createDataFrame([], "id int, batch_rows bigint")
+        for i in synced:
+            counts = counts.unionByName(store.read(spark, _cursor_root(store_root, i), "cursor").select("id", "batch_rows"))
+        current = _with_committed(spark, store_root, table)
         store.commit(spark, store_root, {
-            "cursors": shape(report, CURSOR_COLUMNS),
-            "report": shape(report, REPORT_COLUMNS),
-        }, partitioned=targets, meta_values=store.meta(spark, store_root) | {"buckets": buckets})
-    write_delimited(store.read(spark, store_root, "cursors"), f"{store_root}/{CURSOR_BACKUP}")
+            "cursors": current, "report": shape(current.join(counts, "id", "left"), REPORT_COLUMNS)})
+        write_delimited(store.read(spark, store_root, "cursors"), f"{store_root}/{CURSOR_BACKUP}")
+    if failed:
+        raise ExceptionGroup(f"{len(failed)} of {len(cursors)} tables were not mirrored", list(failed.values()))
     return store.read(spark, store_root, "report")
 
 
+def mirror_status(spark: SparkSession, sources: dict[str, DataFrame], store_root: str) -> DataFrame:
+    """Every cursor after the last cycle: marks, batch size, rows of its target, and source rows that the target lacks or holds
+    differently. The last three are null for cursors that were not synced."""
+    report = store.read(spark, store_root, "report")
+    counts = None
+    for c in M.enabled_cursors(store.read(spark, store_root, "cursors"), set(sources)):
+        target = mirror_target(spark, store_root, c.id)
+        source = sources[c.source_table].select(*c.columns)
+        target = source.limit(0) if target is None else target
+        behind = M.reconcile(source, target, c.key_column).agg(F.count_if(F.col("status") != "extra").alias("behind_rows"))
+        row = target.agg(F.lit(c.id).alias("id"), F.count("*").alias("target_rows")).join(behind)
+        counts = row if counts is None else counts.unionByName(row)
+    if counts is None:
+        counts = spark.createDataFrame([], "id int, target_rows bigint, behind_rows bigint")
+    return shape(report.join(counts, "id", "left"), STATUS_COLUMNS)
+
+
 def mirror_sync(spark: SparkSession, base_dir: str, store_root: str | None = None, now: str = NOW) -> DataFrame:
     """One monotonic mirror cycle into empty targets; returns the advanced cursor table."""
     root = store_root or scratch_dir(spark, "mirror_sync")
@@ -192,9 +245,9 @@ def mirror_sync_compat(spark: SparkSession, base_dir: str, store_root: str | Non
     return shape(report, REPORT_COLUMNS)
 
 
-def mirror_target(spark: SparkSession, store_root: str, database_name: str, table_name: str) -> DataFrame | None:
-    """The committed state of one mirrored target (None before its first commit)."""
-    return store.read_parts(spark, store_root, "target_" + f"{database_name}.{table_name}".lower() + "/")
+def mirror_target(spark: SparkSession, store_root: str, cursor_id: int) -> DataFrame | None:
+    """The committed target of one cursor (None before its first commit)."""
+    return ranges.read(spark, _cursor_root(store_root, cursor_id))
 
 
 def upsert_with_origin(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:

@@ -1,23 +1,31 @@
-"""A small versioned table store on files: each commit writes a new version folder and then publishes it.
+"""A small versioned table store on files: each commit writes new folders and then publishes them.
 
-Publishing renames one complete pointer file to the next free number, and readers take the highest number. Nothing is
-ever replaced or deleted, so on any file system they see the old version or the new one, never a mix or none, and a job
-that dies before publishing changes nothing. One writer per table, as for a scheduled job.
+Publishing renames one complete pointer file to the next free number, and readers take the highest number. So on any file
+system they see the old version or the new one, never a mix or none, and a job that dies before publishing changes nothing.
+One writer per table, as for a scheduled job.
 A table is a set of named parts (for example mirrored tables and their cursor rows); a commit writes only the
 parts it changes and publishes a pointer naming the current folder of every part, so parts committed together
-appear together. Old versions are kept; pruning them is a separate housekeeping step.
+appear together. Every part has two places that take turns: a new version overwrites the one before the last, so a table that is
+rewritten for ever takes up twice its size at most, and a reader has the time between two commits to finish.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+PLACES = ("a", "b")
+
+
+def _next_place(folder: str | None) -> str:
+    """Where the next version of a part goes, given the folder of the published one."""
+    return PLACES[folder is not None and folder.startswith(f"{PLACES[0]}/")]
 
 
 def _fs(spark: SparkSession, root: str):
@@ -90,30 +98,32 @@ def commit(
     changed: dict[str, DataFrame],
     partitioned: list[tuple[str, DataFrame, str, list]] | None = None,
     meta_values: dict | None = None,
+    dropped: Iterable[str] = (),
 ) -> str:
-    """Write the changed parts into a new version folder, then publish all parts in one atomic step.
+    """Write the changed parts beside the published ones, then publish all parts in one atomic step.
 
-    Each ``(prefix, df, column, values)`` in ``partitioned`` writes ``df`` once, split by ``column``, and
-    publishes each written value as its own part ``<prefix>column=value``; values not listed keep their
-    earlier folders, so a commit rewrites only the buckets it touches. A listed value without rows has no part any more.
+    Each ``(prefix, df, column, values)`` in ``partitioned`` writes ``df``, split by ``column``, and publishes each listed value
+    as its own part ``<prefix>column=value``; values not listed keep their earlier folders, so a commit rewrites only what it
+    touches. ``df`` has rows for every listed value and for no other. Parts named in ``dropped`` are published no more.
     """
     version = f"v-{uuid.uuid4().hex}"
     before = _pointer(spark, root) or {"number": 0, "parts": {}, "meta": {}}
-    folders, number = dict(before["parts"]), before["number"] + 1
+    folders, number = {k: v for k, v in before["parts"].items() if k not in set(dropped)}, before["number"] + 1
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     for name, df in changed.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
-        folders[name] = f"{version}/{name}"
-    for i, (prefix, df, column, values) in enumerate(partitioned or []):
-        df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(
-            f"{root}/{version}/split-{i}")
-        for value in set(values):
-            folder = f"{version}/split-{i}/{column}={value}"
-            if fs.exists(Path(f"{root}/{folder}")):
-                folders[f"{prefix}{column}={value}"] = folder
-            else:
-                folders.pop(f"{prefix}{column}={value}", None)
+        folder = f"{_next_place(before['parts'].get(name))}/{name}"
+        df.write.mode("overwrite").parquet(f"{root}/{folder}")
+        folders[name] = folder
+    for prefix, df, column, values in partitioned or []:
+        places = {v: _next_place(before["parts"].get(f"{prefix}{column}={v}")) for v in values}
+        for place in sorted(set(places.values())):
+            some = [v for v in places if places[v] == place]
+            rows = df if len(some) == len(places) else df.where(F.col(column).isin(some))
+            folder = f"{place}/{prefix}split"
+            rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                column).parquet(f"{root}/{folder}")
+            folders |= {f"{prefix}{column}={v}": f"{folder}/{column}={v}" for v in some}
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from opsflow.operators import mirror as M
-from opsflow.plans.mirror import CURSOR_BACKUP, mirror_target, run_mirror_cycle
-from opsflow.sources import store
+from opsflow.plans.mirror import CURSOR_BACKUP, mirror_status, mirror_target, run_mirror_cycle
+from opsflow.sources import ranges, store
 from opsflow.sources.tables import SYNC_CURSORS
 
 BASE = dt.datetime(2024, 3, 1)
@@ -54,7 +54,7 @@ def test_compat_cap_reads_the_rest_next_time(spark, tmp_path):
     second = cycle(spark, root, src, cursors(spark, 3, 30), "compat", cap=2)
     assert first == (2, (2, minutes(50)))
     assert second == (1, (3, minutes(45)))
-    target = mirror_target(spark, root, "db", "src")
+    target = mirror_target(spark, root, 1)
     assert sorted(r.id for r in target.collect()) == [1, 2, 3]
     with pytest.raises(ValueError):
         cycle(spark, str(tmp_path / "bad"), src, cursors(spark, 3, 30), "monotonic", cap=2)
@@ -72,16 +72,58 @@ def test_source_delete_stays_in_target_and_cursor_restores_from_csv(spark, tmp_p
     root = str(tmp_path / "d")
     cycle(spark, root, source(spark, [(1, 10), (2, 20)]), cursors(spark, None, None), "monotonic")
     cycle(spark, root, source(spark, [(2, 20), (3, 30)]), None, "monotonic")
-    assert sorted(r.id for r in mirror_target(spark, root, "db", "src").collect()) == [1, 2, 3]
+    assert sorted(r.id for r in mirror_target(spark, root, 1).collect()) == [1, 2, 3]
     backup = spark.read.option("header", "true").csv(f"{root}/{CURSOR_BACKUP}")
     assert backup.count() == 1
 
 
-def test_bucket_layout_of_the_first_commit_holds(spark, tmp_path):
-    root, marks = str(tmp_path / "b"), cursors(spark, None, None)
-    run_mirror_cycle(spark, {"src": source(spark, [(i, 10) for i in range(60)])}, root, marks, buckets=4)
-    run_mirror_cycle(spark, {"src": source(spark, [(i, 20) for i in range(30, 70)])}, root, buckets=8)
-    assert sorted(r.id for r in mirror_target(spark, root, "db", "src").collect()) == list(range(70))
+def disk_bytes(folder):
+    return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+
+def test_new_ids_rewrite_the_last_range_and_disk_use_stays_level(spark, tmp_path):
+    root = str(tmp_path / "t")
+    keep_new = lambda old, new: M.upsert(old, new, "id")
+    rows = lambda low, high, v="x": spark.range(low, high, 1, 2).withColumn("v", F.lit(v))
+    ranges.merge(spark, root, rows(0, 1000), "id", keep_new, range_rows=100)
+    first = ranges.bounds(spark, root)
+    assert len(first) == 10
+    before = store.parts(spark, root)
+    assert ranges.merge(spark, root, rows(1000, 1040), "id", keep_new, range_rows=100) == [first[-1]]
+    assert {p for p, folder in store.parts(spark, root).items() if before.get(p) != folder} == {f"rows/range={first[-1]}"}
+    sizes = []
+    for cycle in range(10):
+        ranges.merge(spark, root, rows(500, 560, f"v{cycle}"), "id", keep_new, range_rows=100)
+        sizes.append(disk_bytes(tmp_path / "t"))
+    assert max(sizes[1:]) < 1.05 * sizes[1]
+    got = {r.id: r.v for r in ranges.read(spark, root).collect()}
+    assert got == {i: "v9" if 500 <= i < 560 else "x" for i in range(1040)}
+
+
+def test_one_failing_table_leaves_the_others_in_sync(spark, tmp_path):
+    """Cursors whose table names differ only in case have targets of their own."""
+    root = str(tmp_path / "f")
+    marks = spark.createDataFrame([(i, "db", name, True, None, "date_modified", None, "id,date_modified", None)
+                                   for i, name in enumerate(["src", "SRC", "other"])], SYNC_CURSORS)
+    rows = source(spark, [(1, 10), (2, 20)])
+    broken = rows.withColumn("date_modified", F.raise_error(F.lit("source lost")).cast("timestamp_ntz"))
+    with pytest.raises(ExceptionGroup) as failure:
+        run_mirror_cycle(spark, {"src": rows, "other": broken}, root, marks)
+    assert "db.other (cursor 2)" in str(failure.value.exceptions[0].__notes__)
+    report = {r.id: (r.max_id, r.batch_rows) for r in store.read(spark, root, "report").collect()}
+    assert report == {0: (2, 2), 1: (2, 2), 2: (None, None)}
+    more = source(spark, [(1, 10), (2, 20), (3, 30)])
+    report = run_mirror_cycle(spark, {"src": more, "other": rows}, root).collect()
+    assert {r.id: (r.max_id, r.batch_rows) for r in report} == {0: (3, 1), 1: (3, 1), 2: (2, 2)}
+    status = {r.id: (r.target_rows, r.behind_rows) for r in mirror_status(spark, {"src": more, "other": more}, root).collect()}
+    assert status == {0: (3, 0), 1: (3, 0), 2: (2, 1)}
+
+
+@pytest.mark.parametrize("cap", [1, 7, 1500, 4999, 5000, 9000])
+def test_capped_batches_end_at_the_right_key(spark, cap):
+    keys = sorted({(i * i * 7919) % 10 ** 12 - 10 ** 6 for i in range(5000)} | {-(1 << 63), (1 << 63) - 1})
+    frame = spark.createDataFrame([(k,) for k in keys], "key long")
+    assert M.capped_batch_bound(frame, cap, sorted_at_most=20) == keys[min(cap, len(keys)) - 1]
 
 
 def test_backup_cursors_without_targets_load_everything(spark, tmp_path):
@@ -90,7 +132,7 @@ def test_backup_cursors_without_targets_load_everything(spark, tmp_path):
     saved = spark.read.text(str(tmp_path / "old" / CURSOR_BACKUP)).coalesce(1)
     saved.write.text(str(tmp_path / "new" / CURSOR_BACKUP))
     cycle(spark, str(tmp_path / "new"), rows, None, "monotonic")
-    assert sorted(r.id for r in mirror_target(spark, str(tmp_path / "new"), "db", "src").collect()) == [1, 2]
+    assert sorted(r.id for r in mirror_target(spark, str(tmp_path / "new"), 1).collect()) == [1, 2]
 
 
 def test_uncommitted_run_changes_nothing(spark, tmp_path):

@@ -29,6 +29,7 @@ def busy_users(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+BUSY_COLUMNS = "server string, snapshot_ts timestamp_ntz, user_name string, sessions bigint"
 LONG_RUNNING_COLUMNS = (
     "server string, snapshot_ts timestamp_ntz, id bigint, user_name string, host string, db string, "
     "command string, state string, query_id bigint, total_time bigint"

@@ -4,15 +4,12 @@ Each job reads a table's landed files as a stream, applies the same operators as
 an exactly-once sink under a checkpoint, so a stop and restart continues where it left off:
 
 * the ledger replay is stateless and appends to a file sink partitioned by day;
-* row rules (availability alerts, disk alerts, long-running sessions) run per micro-batch and drop repeated
-  rows against what earlier micro-batches wrote, so a row arriving any time later is neither lost nor doubled;
-* additive results (failed logins per hour, access-session bucket summaries) are written as per-micro-batch
-  partials keyed by batch id and combined on read, so late rows just add to their own hour or bucket;
-* per-snapshot rules that need the whole snapshot (busy users, cluster membership) keep their new rows and the
-  newest event time seen in the sink, and report a snapshot once that time has passed it by the delay; a row
-  arriving even later revises the snapshot instead of being dropped;
-* the hourly export and the mirror merge each micro-batch into only the hours or key buckets it touches and
-  publish them through the versioned store, recording the batch id so a replayed batch changes nothing.
+* the monitoring rules (availability, disk and cluster alerts, busy users, long-running sessions, failed logins, access
+  sessions) are the batch rules on a stream with a watermark: Spark's own state drops repeats and holds groups until they are
+  complete, and a file sink takes each result once. Rows may arrive later than newer ones by the job's ``delay``;
+* the hourly export writes an hour once event time has passed it, and again for later rows;
+* the mirror merges each micro-batch into only the key ranges it touches. Both publish through the versioned store, which records
+  the batch id, so a replayed micro-batch changes nothing.
 
-So every stream equals its batch form once its input has streamed, whatever the arrival order.
+So every stream equals its batch form once newer rows have moved event time past the last result.
 """

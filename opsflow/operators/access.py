@@ -110,8 +110,3 @@ def heavy_hitters(access: DataFrame, share: float = 0.01) -> DataFrame:
 def hourly_transfer(access: DataFrame) -> DataFrame:
     """Rows tagged with their half-open hour ``[h, h + 1 hour)``; every row lands in exactly one hour."""
     return access.withColumn("hour_start", floor_hour("date_created"))
-
-
-def purge_candidates(source: DataFrame, copied: DataFrame, key: str = "id") -> DataFrame:
-    """Source rows a purge would remove: exactly the copied keys, nothing else."""
-    return source.join(copied.select(key), key, "left_semi")

@@ -6,9 +6,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsflow.functions.frames import shape
 from opsflow.operators import access as A
+from opsflow.session import scratch_dir
+from opsflow.sources.files import read_delimited, write_one_file
 from opsflow.sources.tables import read_table
 
 
@@ -81,7 +84,8 @@ def transfer_hours(access: DataFrame, archive_path: str, start=None, end=None) -
     """Copy the rows of ``[start, end)`` (all hours when not given) into the archive, one partition per hour.
 
     Bounds must be whole hours. Dynamic partition overwrite replaces exactly the hours written, so a rerun of an hour
-    replaces it. The source is only read. Returns the rows a purge would remove (the copied ids), for callers that enable it.
+    replaces it. The source is only read. Returns the ids that a purge may remove, for callers that enable it: those found in
+    the archive afterwards, so a row that reaches the source meanwhile is never purged unarchived.
     """
     rows = access
     if start is not None:
@@ -93,7 +97,12 @@ def transfer_hours(access: DataFrame, archive_path: str, start=None, end=None) -
         tagged.hint("rebalance", "hour_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("hour_start").parquet(archive_path)
     )
-    return A.purge_candidates(access, tagged)
+    archived = access.sparkSession.read.schema(tagged.schema).parquet(archive_path)
+    if start is not None:
+        archived = archived.where(F.col("hour_start") >= _whole_hour(start))
+    if end is not None:
+        archived = archived.where(F.col("hour_start") < _whole_hour(end))
+    return archived.select("id")
 
 
 ACCESS_USER_SESSIONS_SQL = """
@@ -198,6 +207,41 @@ def write_hourly_export(access: DataFrame, export_path: str, start=None, end=Non
     )
 
 
+EXPORT_RUN = ("2024-03-20 10:00:00", "2024-03-20 11:00:00")
+EXPORTED = [
+    "id", "adm_mst_user_id", "ip_address", "useragent", "browser_type", "browser_version", "os_type", "os_version", "app_type",
+    "remarks", "date_created", "created_by", "cpr_trx_subscriber_id", "url", "sapi_name", "emp_id", "accessed_from",
+]
+
+
+def export_interval(access: DataFrame, folder: str, start: str, end: str, shift_hours: int = 7) -> tuple[str, str]:
+    """One scheduled run of the export: write the rows of an interval as one headed CSV file.
+
+    Returns the file's name and a folder from which Spark can read its rows.
+
+    ``start`` and ``end`` are UTC, as a scheduler gives them; rows carry local time, ``shift_hours`` ahead. Rows on either bound
+    belong to the file, which is named after the local bounds. An interval without rows gives just the header. Running an
+    interval again replaces its file and no other.
+    """
+    low, high = (dt.datetime.fromisoformat(t) + dt.timedelta(hours=shift_hours) for t in (start, end))
+    rows = access.where(F.col("date_created").between(F.lit(str(low)).cast("timestamp_ntz"), F.lit(str(high)).cast("timestamp_ntz")))
+    name = f"{EXPORT_PREFIX}{low}_{high}.csv"
+    return name, write_one_file(rows.select(*[F.col(c).alias(c.upper()) for c in EXPORTED]), f"{folder}/{name}")
+
+
+def access_export_run(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Export one hour and return what its file holds, with the file's name."""
+    access = _access(spark, base_dir).select(*EXPORTED)
+    name, written = export_interval(access, folder or scratch_dir(spark, "access-export"), *EXPORT_RUN)
+    rows = read_delimited(spark, written, T.StructType([T.StructField(f.name.upper(), f.dataType) for f in access.schema]))
+    return rows.select(F.lit(name).alias("file_name"), *[F.col(c.upper()).alias(c) for c in EXPORTED])
+
+
+EXPORT_RUN_SQL = f"""
+SELECT 'ADM_TRX_LOG2024-03-20 17:00:00_2024-03-20 18:00:00.csv' AS file_name, {", ".join(EXPORTED)} FROM access_log
+WHERE date_created BETWEEN TIMESTAMP '2024-03-20 17:00:00' AND TIMESTAMP '2024-03-20 18:00:00'
+"""
+
 HOURLY_EXPORT_SQL = """
 WITH b AS (SELECT id, date_created, date_trunc('hour', date_created) AS h FROM access_log),
 f AS (

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opsflow.session import scratch_dir
+
 # Text layout shared by the writer and the reader so that a round trip is exact: quotes doubled, blanks kept,
 # null written as an unquoted empty field and the empty string as "", times to the microsecond.
 _TS_NTZ = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -38,6 +42,31 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     )
 
 
+def write_one_file(df: DataFrame, path: str, sep: str = ",") -> str:
+    """Write ``df`` as one headed delimited file at ``path``, replacing that file in one step.
+
+    One task writes the file, so keep this for results that a person or another program picks up. Returns a folder from which
+    Spark reads the same file: it can't open names with colons on every file system, and some forbid them.
+    """
+    spark = df.sparkSession
+    folder = scratch_dir(spark, "one-file")
+    write_delimited(df.repartition(1), folder, sep)
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    conf.set("fs.AbstractFileSystem.file.impl", "org.apache.hadoop.fs.local.RawLocalFs")  # the other can't name a colon's checksum
+    written = fs.Path(folder).getFileSystem(conf).globStatus(fs.Path(f"{folder}/part-*"))[0].getPath()
+    target = path.rpartition("/")[0]
+    store = fs.Path(target).getFileSystem(conf)
+    store.mkdirs(fs.Path(target))
+    files = fs.FileContext.getFileContext(store.getUri(), conf)
+    beside = fs.Path(f"{target}/_{uuid.uuid4().hex}")  # on the target's own file system, so that a rename will do
+    files.util().copy(written, beside)
+    overwrite = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    overwrite[0] = fs.Options.Rename.OVERWRITE
+    files.rename(beside, fs.Path(path), overwrite)
+    return folder
+
+
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", empty_as_null: bool = False
 ) -> DataFrame:

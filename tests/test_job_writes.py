@@ -1,6 +1,8 @@
 """The writing steps of the jobs: archives, exports, shadow tables, refreshes, documents, commits, appends."""
 
+import csv
 import datetime as dt
+import io
 import os
 from decimal import Decimal
 
@@ -50,6 +52,22 @@ def test_transfer_keeps_neighbouring_hours(spark, requests, tmp_path):
     assert sorted(r.id for r in spark.read.parquet(archive).collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_one_run_writes_one_file(spark, requests, tmp_path):
+    """Times of the rows are seven hours ahead of the run's; a rerun replaces the file, an empty interval gives a header."""
+    rows = requests.select("id", "date_created", *[F.lit(None if i % 13 else 'a "b",\n c ').cast("string").alias(c) for i, c in enumerate(
+        c for c in access.EXPORTED if c not in ("id", "date_created"))])
+    for _ in range(2):
+        name, _ = access.export_interval(rows, str(tmp_path), "2024-03-05 03:00:00", "2024-03-05 04:00:00")
+    empty, _ = access.export_interval(rows, str(tmp_path), "2024-03-06 03:00:00", "2024-03-06 04:00:00")
+    names = ["ADM_TRX_LOG2024-03-05 10:00:00_2024-03-05 11:00:00.csv", "ADM_TRX_LOG2024-03-06 10:00:00_2024-03-06 11:00:00.csv"]
+    assert sorted(f for f in os.listdir(tmp_path) if not f.startswith(".")) == names
+    header, *lines = (tmp_path / name).read_text().split("\n", 1)
+    assert header == ",".join(access.EXPORTED).upper() and (tmp_path / empty).read_text().strip() == header
+    found = list(csv.DictReader(io.StringIO(header + "\n" + lines[0])))
+    assert sorted(r["ID"] for r in found) == ["1", "2", "3", "4"]
+    assert {(r["ADM_MST_USER_ID"], r["URL"]) for r in found} == {('a "b",\n c ', "")}
+
+
 def test_export_of_one_hour_keeps_neighbouring_files(spark, requests, tmp_path):
     out = str(tmp_path / "export")
     files_now = lambda: sorted((r.file_name, r.id) for r in spark.read.option("header", "true").csv(out).collect())

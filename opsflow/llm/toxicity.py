@@ -24,11 +24,11 @@ from pyspark.sql import types as T
 from opsflow.llm import words as W
 from opsflow.llm.packing import pack, unpack
 
-#: Labelled texts that one model learns from at most, and words it can keep.
-SAMPLE_ROWS, MAX_TERMS = 40_000, 100_000
+#: Labelled texts that one model learns from at most, which also bounds the words it knows.
+SAMPLE_ROWS = 40_000
 #: Weight of the words' shares in the prior, in texts; least log-odds and evidence (log-likelihood ratio against an equal
 #: share in both kinds) of a scoring word; cost of any other word; least sum of a passage.
-PRIOR, LEAST_SCORE, LEAST_EVIDENCE, COST, TAIL = 10.0, 3.5, 9.0, 0.02, 3.5
+PRIOR, LEAST_SCORE, LEAST_EVIDENCE, COST, TAIL = 10.0, 3.5, 3.0, 0.02, 3.5
 
 
 @dataclass
@@ -78,8 +78,7 @@ def fit(sample: DataFrame) -> ToxicityModel:
     terms = counts.filter("toxic > 0").select(
         "term", F.log(a / (toxic + PRIOR)).alias("bad"), F.log(b / (clean + PRIOR)).alias("good"), evidence.alias("evidence"))
     terms = terms.withColumn("score", F.col("bad") - F.col("good")).filter(
-        (F.col("score") >= LEAST_SCORE) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(
-            F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()
+        (F.col("score") >= LEAST_SCORE) & (F.col("evidence") >= LEAST_EVIDENCE)).toArrow()
     keys = terms["term"].to_numpy().view(W.U64)
     order = np.argsort(keys)
     model = ToxicityModel(keys[order], terms["score"].to_numpy()[order], toxic / (toxic + clean), 1.0, 1.0)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from opsflow.functions.time import utc_date, utc_instant
+from opsflow.functions.time import ntz, utc_date, utc_instant
 
 
 def cutoff(now: str, max_age_days: int | None = 2, offset_hours: int | None = None) -> Column:
@@ -33,9 +34,15 @@ class KeepLast:
     """
 
     group_by: str = "dag_id"
-    eligible: Column | None = None
+    eligible: Column | str | None = None
     scope: str = "global"
 
+    def is_eligible(self) -> Column:
+        """Scheduled runs, if nothing else is given; a text is an SQL condition."""
+        if self.eligible is None:
+            return scheduled()
+        return F.expr(self.eligible) if isinstance(self.eligible, str) else self.eligible
+
 
 def scheduled(external_trigger: str = "external_trigger") -> Column:
     """Runs started by the scheduler: ``external_trigger`` is false (null is not false)."""
@@ -59,14 +66,46 @@ class Policy:
         return df.where(is_expired(F.col(self.age_column), limit, self.strict))
 
 
+@dataclass(frozen=True)
+class Limit:
+    """How old rows of one table may get, by ``age_column``, and which rows stay however old they are.
+
+    Rows of the limit's age expire too, unless it is ``strict``; a null age never expires. ``keep`` protects the latest time of
+    each group: any row of the table with such a time stays. ``group`` names the rows in reports. ``tags`` names a table of
+    details, with the same key as this table, whose rows go before those they belong to.
+    """
+
+    table: str
+    age_column: str
+    hours: int = 48
+    strict: bool = False
+    keep: KeepLast | None = None
+    group: str | None = None
+    tags: str | None = None
+
+    def cutoff(self, df: DataFrame, now: str) -> Column:
+        """``now`` less the limit; UTC, or local time if the table's times have no zone."""
+        zoned = df.schema[self.age_column].dataType == TimestampType()
+        return (utc_instant(now) if zoned else ntz(now)) - F.make_dt_interval(F.lit(0), F.lit(self.hours))
+
+    def flagged(self, df: DataFrame, now: str) -> DataFrame:
+        """``df`` with ``expired``. Protected times are one per group at most, so they make the small side of the join."""
+        old = is_expired(F.col(self.age_column), self.cutoff(df, now), self.strict)
+        if self.keep is None:
+            return df.withColumn("expired", old)
+        latest = df.where(self.keep.is_eligible()).groupBy(self.keep.group_by).agg(F.max(self.age_column).alias("_latest"))
+        latest = latest.select("_latest").distinct()
+        joined = df.join(latest, df[self.age_column] == latest["_latest"], "left")
+        return joined.withColumn("expired", old & F.col("_latest").isNull()).drop("_latest")
+
+
 def expire_keep_last(df: DataFrame, age_col: str, limit: Column, keep: KeepLast, strict: bool = False) -> DataFrame:
     """Rows that are old and not protected by the keep-last rule.
 
     The protected times come from a map-side-combined ``max`` per group (one row per group), so a workflow
     holding most runs costs one partial maximum per partition.
     """
-    eligible = keep.eligible if keep.eligible is not None else scheduled()
-    latest = df.where(eligible).groupBy(keep.group_by).agg(F.max(age_col).alias("_protected"))
+    latest = df.where(keep.is_eligible()).groupBy(keep.group_by).agg(F.max(age_col).alias("_protected"))
     old = df.where(is_expired(F.col(age_col), limit, strict))
     if keep.scope == "global":
         protected = latest.select(F.col("_protected").alias(age_col)).where(F.col(age_col).isNotNull()).distinct()

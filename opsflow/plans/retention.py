@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opsflow.functions.frames import shape
+from opsflow.functions.time import utc_date
 from opsflow.operators import retention as R
+from opsflow.session import scratch_dir
 from opsflow.sources import store
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import SCHEMAS, read_table
 
 NOW = "2024-03-31 00:00:00"
 ROW_COLUMNS = "table_name string, row_key string"
@@ -142,6 +146,96 @@ def purge_metastore(spark: SparkSession, metadata_root: str, run_ts: str = NOW,
     return apply_retention(spark, metadata_root, run_ts, dry_run=dry_run, policies=PURGE, offset_hours=offset_hours)
 
 
+LIMITS = (
+    R.Limit("dag_runs", "execution_date", keep=R.KeepLast("dag_id"), group="dag_id"),
+    R.Limit("workflows", "last_parsed_time", hours=41, strict=True, tags="workflow_tags"),
+    R.Limit("sessions", "snapshot_ts", strict=True, keep=R.KeepLast("server", "true"), group="server"),
+    R.Limit("probes", "probe_ts", keep=R.KeepLast("db", "errno IS NULL"), group="db"),
+    R.Limit("task_fail", "execution_date"),
+)
+POLICY_COLUMNS = "table_name string, group_key string, deleted_rows bigint, kept_rows bigint"
+NO_DAY = "none"
+
+
+def _by_day(df: DataFrame, age_column: str) -> DataFrame:
+    age = F.col(age_column)
+    day = utc_date(age) if df.schema[age_column].dataType == T.TimestampType() else F.to_date(age)
+    return df.withColumn("day", F.coalesce(day.cast("string"), F.lit(NO_DAY)))
+
+
+def store_by_day(spark: SparkSession, root: str, table: str, df: DataFrame, age_column: str) -> None:
+    """Lay out a table of the store at ``root`` by day, so that whole days can expire without being read."""
+    rows = _by_day(df, age_column)
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    gone = {p for p in store.parts(spark, root) if p.startswith(f"{table}/")} - {f"{table}/day={d}" for d in days}
+    store.commit(spark, root, {}, partitioned=[(f"{table}/", rows, "day", days)], dropped=gone)
+
+
+def enforce_limits(spark: SparkSession, root: str, limits: Sequence[R.Limit] = LIMITS, now: str = NOW, dry_run: bool = False,
+                   key: str = "dag_id") -> DataFrame:
+    """Delete what has expired from the tables at ``root`` and return, per table and group, how many rows went and stayed.
+
+    Each limit holds for one table, laid out by day; a table that isn't there is skipped. Days of which nothing is left are
+    dropped, and only days of which a part stays are rewritten: the one on the limit, and those with protected rows. All
+    tables change in one commit, details together with the rows they belong to. A dry run only reports.
+    """
+    reports = [spark.createDataFrame([], POLICY_COLUMNS)]
+    rewritten, dropped, details = [], [], {}
+    for limit in limits:
+        rows = store.read_parts(spark, root, f"{limit.table}/")
+        if rows is None:
+            continue
+        flagged = limit.flagged(_by_day(rows.drop("day"), limit.age_column), now)
+        group = F.col(limit.group).cast("string") if limit.group else F.lit("-")
+        reports.append(flagged.groupBy(group.alias("group_key")).agg(
+            F.count_if("expired").alias("deleted_rows"), F.count_if(~F.col("expired")).alias("kept_rows")).select(
+                F.lit(limit.table).alias("table_name"), "group_key", "deleted_rows", "kept_rows"))
+        if dry_run:
+            continue
+        days = flagged.groupBy("day").agg(F.count_if("expired").alias("gone"), F.count_if(~F.col("expired")).alias("kept")).collect()
+        dropped += [f"{limit.table}/day={d.day}" for d in days if not d.kept]
+        mixed = [d.day for d in days if d.gone and d.kept]
+        if mixed:
+            left = flagged.where(F.col("day").isin(mixed) & ~F.col("expired")).drop("expired")
+            rewritten.append((f"{limit.table}/", left, "day", mixed))
+        if limit.tags and store.has_part(spark, root, limit.tags):
+            gone = flagged.where("expired").select(key).distinct()
+            details[limit.tags] = store.read(spark, root, limit.tags).join(gone, key, "left_anti")
+    report = reduce(DataFrame.unionByName, reports)
+    if dry_run:
+        return report
+    store.commit(spark, root, details | {"retention_report": report}, partitioned=rewritten, dropped=dropped)
+    return store.read(spark, root, "retention_report")
+
+
+def retention_policy_run(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Copy the monitored tables into a store and delete what has expired there, each table by its own limit."""
+    root = store_root or scratch_dir(spark, "retention")
+    for limit in LIMITS:
+        if limit.table in SCHEMAS:
+            store_by_day(spark, root, limit.table, read_table(spark, base_dir, limit.table), limit.age_column)
+    workflows = read_table(spark, base_dir, "workflows")
+    store.commit(spark, root, {"workflow_tags": workflows.select("dag_id", F.explode("tags").alias("tag"))})
+    return shape(enforce_limits(spark, root), POLICY_COLUMNS)
+
+
+POLICY_RUN_SQL = """
+WITH latest AS (
+  SELECT 'dag_runs' AS t, max(execution_date AT TIME ZONE 'UTC') AS ts FROM dag_runs WHERE external_trigger = false GROUP BY dag_id
+  UNION SELECT 'sessions', max(snapshot_ts) FROM sessions GROUP BY server
+  UNION SELECT 'probes', max(probe_ts) FROM probes WHERE errno IS NULL GROUP BY db
+), r AS (
+  SELECT 'dag_runs' AS t, dag_id AS g, execution_date AT TIME ZONE 'UTC' AS ts, TIMESTAMP '2024-03-29 00:00:00' AS until FROM dag_runs
+  UNION ALL SELECT 'workflows', '-', last_parsed_time AT TIME ZONE 'UTC', TIMESTAMP '2024-03-29 06:59:59.999999' FROM workflows
+  UNION ALL SELECT 'sessions', server, snapshot_ts, TIMESTAMP '2024-03-28 23:59:59.999999' FROM sessions
+  UNION ALL SELECT 'probes', db, probe_ts, TIMESTAMP '2024-03-29 00:00:00' FROM probes
+), f AS (
+  SELECT r.t, r.g, coalesce(r.ts <= r.until, false) AND l.t IS NULL AS gone FROM r LEFT JOIN latest l ON l.t = r.t AND l.ts = r.ts
+)
+SELECT t AS table_name, g AS group_key, count(*) FILTER (WHERE gone) AS deleted_rows, count(*) FILTER (WHERE NOT gone) AS kept_rows
+FROM f GROUP BY t, g
+"""
+
 _RUNS_EXPIRED_SQL = """
 SELECT id FROM dag_runs
 WHERE execution_date <= TIMESTAMPTZ '2024-03-31 00:00:00+00' - INTERVAL 2 DAY

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from opsflow.operators import retention as R
 from opsflow.plans import access, files, ledger, lineage, probes, retention, sessions
 from opsflow.sources import store
 from opsflow.sources.files import read_lines
@@ -213,3 +214,22 @@ def test_release_manifest_lists_archive_and_day_folder(spark, data_root):
     assert manifest.count() == 2 * released
     assert manifest.where(F.col("path").rlike(r"^/tmpdir/mariabackup/\d{4}-\d{2}-\d{2}$")).count() == released
     assert alerts.count() == decisions.where("action = 'copy_failed'").count()
+
+
+def test_only_days_that_keep_a_part_are_rewritten(spark, tmp_path):
+    """Runs of ten days; the limit falls into the eighth, and the only scheduled run of workflow b is on the second."""
+    root = str(tmp_path / "store")
+    rows = [(d, dt.datetime(2024, 3, d, h, tzinfo=dt.timezone.utc), "b" if (d, h) == (2, 6) else "a", False)
+            for d in range(1, 11) for h in (0, 6, 18)]
+    runs = spark.createDataFrame([*rows, (99, None, "a", False)], "id long, execution_date timestamp, dag_id string, external_trigger boolean")
+    limit = R.Limit("dag_runs", "execution_date", hours=60, keep=R.KeepLast("dag_id"), group="dag_id")
+    retention.store_by_day(spark, root, "dag_runs", runs, "execution_date")
+    before = store.parts(spark, root)
+    dry = retention.enforce_limits(spark, root, [limit], "2024-03-11 00:00:00", dry_run=True)
+    assert store.parts(spark, root) == before
+    report = retention.enforce_limits(spark, root, [limit, R.Limit("missing", "x")], "2024-03-11 00:00:00")
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, dry.collect())) == [("dag_runs", "a", 22, 8), ("dag_runs", "b", 0, 1)]
+    after = {p.rpartition("=")[2]: before.get(p) != folder for p, folder in store.parts(spark, root).items() if p in before}
+    assert after == {"2024-03-02": True, "2024-03-08": True, "2024-03-09": False, "2024-03-10": False, "none": False}
+    left = store.read_parts(spark, root, "dag_runs/")
+    assert sorted((r.id, r.execution_date and r.execution_date.hour) for r in left.collect() if r.id < 9) == [(2, 6), (8, 18)]

@@ -2,7 +2,7 @@
 
 The graph is handled as edge tables. Closure and levels are fixpoint iterations: every round is one
 distributed join and aggregation, and the round's result is checkpointed to the shared checkpoint folder so
-the plan stays short however many rounds the graph needs. The driver only counts new rows per round.
+the plan stays short however many rounds the graph needs. The driver only learns whether a round found anything.
 """
 
 from __future__ import annotations
@@ -51,18 +51,26 @@ def job_datasets(job_lineage: DataFrame, side: str) -> DataFrame:
 def downstream_closure(edges: DataFrame) -> DataFrame:
     """All (source, target) pairs joined by a path of one or more edges, with the shortest path length.
 
-    Path doubling: each round joins the known paths with each other and keeps the shortest of every pair, so paths of any
-    length are complete after about the logarithm of the longest one.
+    Path doubling: a path is put together from two halves, of which the longer one was found, or shortened, in the round before.
+    So each round joins only those paths with the known ones, and paths of any length are complete after about the logarithm of
+    the longest one.
     """
-    paths = cut_lineage(edges.select("source_urn", "target_urn", F.lit(1).alias("hops")).distinct())
-    state = None
-    while state != (state := tuple(paths.agg(F.count("*"), F.sum("hops")).first())):
-        onward = paths.select(F.col("source_urn").alias("target_urn"), F.col("target_urn").alias("_end"),
-                              F.col("hops").alias("_more"))
-        longer = paths.join(onward, "target_urn").select(
-            "source_urn", F.col("_end").alias("target_urn"), (F.col("hops") + F.col("_more")).alias("hops"))
-        paths = cut_lineage(paths.unionByName(longer).groupBy("source_urn", "target_urn").agg(F.min("hops").alias("hops")))
-    return paths
+    pair = ["source_urn", "target_urn"]
+    paths = cut_lineage(edges.select(*pair, F.lit(1).alias("hops"), F.lit(True).alias("_fresh")).distinct())
+    while not paths.where("_fresh").isEmpty():
+        fresh, older = paths.where("_fresh"), paths.where("NOT _fresh")
+        found = _joined(fresh, paths).unionByName(_joined(older, fresh)).groupBy(*pair).agg(F.min("hops").alias("_found"))
+        shorter = F.coalesce(F.col("_found") < F.col("hops"), F.col("hops").isNull())
+        paths = cut_lineage(paths.drop("_fresh").join(found, pair, "full").select(
+            *pair, F.least("hops", "_found").alias("hops"), shorter.alias("_fresh")))
+    return paths.drop("_fresh")
+
+
+def _joined(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Paths of ``first`` continued by those of ``second``."""
+    onward = second.select(F.col("source_urn").alias("target_urn"), F.col("target_urn").alias("_end"), F.col("hops").alias("_more"))
+    return first.join(onward, "target_urn").select(
+        "source_urn", F.col("_end").alias("target_urn"), (F.col("hops") + F.col("_more")).alias("hops"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -78,7 +86,8 @@ def job_levels(job_lineage: DataFrame) -> DataFrame:
     behind a dependency cycle. Job J depends on K (K != J) when K writes one of J's inputs.
 
     Works on (job, dataset) rows only: per dataset it keeps the writer count still unassigned and the two
-    highest assigned levels, so the reader/writer pairs of a shared dataset are never formed.
+    highest assigned levels, so the reader/writer pairs of a shared dataset are never formed. A job becomes ready right after
+    the last of the jobs before it, so a round looks only at readers of what the last round's jobs write.
     """
     jobs = job_lineage.select("job").distinct()
     inputs = job_datasets(job_lineage, "inlets")
@@ -90,9 +99,12 @@ def job_levels(job_lineage: DataFrame) -> DataFrame:
     has_upstream = reads.join(writer_count, "urn").where(F.col("_writers") - F.col("_own") > 0).select("job").distinct()
     assigned = [cut_lineage(jobs.join(has_upstream, "job", "left_anti").select("job", F.lit(0).alias("level")))]
     levels = assigned[0]
-    frontier_size = levels.count()
-    while frontier_size:
-        w = writes.join(levels, "job", "left")
+    ready = levels
+    while not ready.isEmpty():
+        fresh = writes.join(ready.select("job"), "job", "left_semi").select("urn").distinct()
+        readers = reads.join(fresh, "urn", "left_semi").select("job").distinct().join(levels.select("job"), "job", "left_anti")
+        needed = reads.join(readers, "job", "left_semi")
+        w = writes.join(needed.select("urn"), "urn", "left_semi").join(levels, "job", "left")
         top = w.groupBy("urn").agg(
             F.count_if(F.col("level").isNull()).alias("_open"),
             F.max("level").alias("_top"),
@@ -101,7 +113,7 @@ def job_levels(job_lineage: DataFrame) -> DataFrame:
         second = w.join(top.select("urn", "_top_job"), "urn").where(F.col("job") != F.col("_top_job")).groupBy(
             "urn").agg(F.max("level").alias("_second"))
         stats = top.join(second, "urn", "left")
-        pending = reads.join(levels.select("job"), "job", "left_anti").join(stats, "urn")
+        pending = needed.join(stats, "urn")
         per = pending.select(
             "job",
             (F.col("_open") - F.col("_own")).alias("_open_others"),
@@ -110,8 +122,6 @@ def job_levels(job_lineage: DataFrame) -> DataFrame:
         ready = cut_lineage(per.where((F.col("_open") == 0) & F.col("_up").isNotNull()).select(
             "job", (F.col("_up") + 1).alias("level")
         ))
-        frontier_size = ready.count()
-        if frontier_size:
-            assigned.append(ready)
-            levels = _union(assigned)
+        assigned.append(ready)
+        levels = _union(assigned)
     return jobs.join(levels, "job", "left")

@@ -1,8 +1,8 @@
 """SimHash fingerprints: 128 bits that stay close when a text changes a little, and a search for close ones.
 
-The terms of a text are its runs of three words; each occurrence votes with the bits of its hash, so a term weighs as
-often as it occurs, and each bit of the fingerprint follows the majority. The share of differing bits measures the angle
-between the term vectors of two texts.
+The terms of a text are its runs of three words. Each votes with the bits of its hash, once and once more every time its count
+doubles, so that a repeated word doesn't drown the rest, and each bit of the fingerprint follows the majority. The share of
+differing bits measures the angle between the term vectors of two texts.
 """
 
 from __future__ import annotations
@@ -55,8 +55,11 @@ def simhash(table: W.WordTable) -> np.ndarray:
             at, whole = W.row_grams(table, size)
             use = np.isin(at, few)
             row, hashes = np.r_[row, table.row[at[use]]], np.r_[hashes, whole[use]]
-    order = np.argsort(row, kind="stable")
-    row, hashes = row[order], hashes[order]
+    # one entry for each row and term: the pair is told by a hash of both
+    _, at, counts = np.unique(W.mix(hashes ^ W.mix(row.astype(W.U64))), return_index=True, return_counts=True)
+    at = np.repeat(at, np.frexp(counts)[1])
+    at = at[np.argsort(row[at], kind="stable")]
+    row, hashes = row[at], hashes[at]
     votes = np.zeros((n, BITS), np.int64)
     terms = np.bincount(row, minlength=n)
     if len(row):

@@ -165,6 +165,14 @@ def test_fingerprints_follow_edits(docs, texts, spark):
     assert bits(0, 2) < 25 < 40 < bits(0, 11)
 
 
+def test_a_repeated_word_does_not_drown_a_text(spark):
+    text = words(300, 8)
+    rows = [(1, " ".join(text)), (2, " ".join(text[:225] + ["Of"] * 75)), (3, " ".join(words(300, 9)))]
+    marks = [int(r.fingerprint, 16) for r in fingerprints.add_fingerprints(
+        spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert (marks[0] ^ marks[1]).bit_count() < 35 < 45 < (marks[0] ^ marks[2]).bit_count()
+
+
 def test_all_texts_of_one_id_lead_to_it(spark):
     different = [" ".join(words(40, 50 + i)) for i in range(5)]
     rows = [(i, t) for i, t in enumerate(different)] + [(9, t) for t in different]

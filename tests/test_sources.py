@@ -1,9 +1,11 @@
 """Database range predicates and file listings (files made up for the test)."""
 
+import datetime as dt
 import os
 
 from opsflow.sources.database import key_range_predicates
-from opsflow.sources.listing import list_files
+from opsflow.plans.files import log_cleanup_manifest
+from opsflow.sources.listing import list_files, list_tree
 
 
 def test_key_ranges_tile():
@@ -20,3 +22,22 @@ def test_list_files(spark, tmp_path):
     (root / "top.log").write_text("y")
     rows = {r.path: r.size for r in list_files(spark, str(root), "wk").collect()}
     assert rows == {os.path.join(str(root), "dag_id=a", "run", "attempt=1.log"): 10, os.path.join(str(root), "top.log"): 1}
+
+
+def test_listed_tree_feeds_the_log_cleanup(spark, tmp_path):
+    """A log tree with an old and a new run, an empty file and an empty folder."""
+    for name, text in [("a/run=1/1.log", "old"), ("a/run=2/1.log", "new"), ("a/run=2/2.log", ""), ("b c/é/1.log", "old")]:
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        changed = dt.datetime(2024, 3, 1 if text == "old" else 30, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (changed, changed))
+    (tmp_path / "none").mkdir()
+    tree = list_tree(spark, str(tmp_path), "wk")
+    listed = {os.path.relpath(r.path, tmp_path): (r.is_dir, r.size) for r in tree.collect()}
+    folders = {"a", "a/run=1", "a/run=2", "b c", "b c/é", "none"}
+    assert listed == {**dict.fromkeys(folders, (True, None)), "a/run=1/1.log": (False, 3), "a/run=2/1.log": (False, 3),
+                      "a/run=2/2.log": (False, 0), "b c/é/1.log": (False, 3)}
+    gone = {(os.path.relpath(r.path, tmp_path), r["pass"]) for r in log_cleanup_manifest(spark, str(tmp_path)).collect()}
+    assert gone == {("a/run=1/1.log", 0), ("b c/é/1.log", 0), ("a/run=1", 1), ("b c/é", 1), ("b c", 2), ("none", 2)}
+    assert list_tree(spark, str(tmp_path / "none")).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(38,2)"
@@ -131,3 +131,48 @@ def voucher_revenue(ledger: DataFrame, as_of=None, delta_days: int = -5) -> Data
     return rows.groupBy("day", "vou_trx_wibo_voucher_id").agg(
         F.count(F.lit(1)).alias("postings"), F.sum("amount").cast(MONEY_SUM).alias("revenue")
     )
+
+
+def balance_breaks(postings: DataFrame) -> DataFrame:
+    """Wallet postings whose end balance doesn't follow from the subscriber's previous one and the posted amount.
+
+    Postings follow each other by time, then id. Credits (K) add their absolute amount, debits (D) take it off; what can't be
+    checked isn't reported. Each day of a subscriber is ordered on its own, and the last posting of the day before is carried
+    over, so no task orders all postings of one subscriber.
+    """
+    rows = postings.select("id", "subscriber_id", "posted_at", "kd_db_kr", "amount", "end_balance", F.to_date("posted_at").alias("_day"))
+    kept = F.struct("id", "end_balance")
+    day = Window.partitionBy("subscriber_id", "_day").orderBy("posted_at", "id")
+    last = rows.groupBy("subscriber_id", "_day").agg(F.max_by(kept, F.struct("posted_at", "id")).alias("_last"))
+    carried = last.select("subscriber_id", "_day", F.lag("_last").over(Window.partitionBy("subscriber_id").orderBy("_day")).alias("_carried"))
+    linked = rows.withColumn("_before", F.lag(kept).over(day)).join(carried, ["subscriber_id", "_day"])
+    before = F.coalesce("_before", "_carried")
+    flag = F.upper(F.trim("kd_db_kr"))
+    change = F.when(flag == "K", F.abs("amount")).when(flag == "D", -F.abs("amount"))
+    checked = linked.withColumn("previous_id", before["id"]).withColumn("expected_balance", before["end_balance"] + change)
+    return checked.where(F.col("end_balance") != F.col("expected_balance")).withColumn("gap", F.expr("end_balance - expected_balance"))
+
+
+def gateway_reconciliation(postings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Wallet postings against successful payments, one row for each gateway reference that either side knows.
+
+    References and flags are compared without surrounding blanks and without case; rows without reference take no part. Both sides
+    are added up in one aggregation.
+    """
+    clean = lambda c: F.upper(F.trim(c))
+    flag, size = clean("kd_db_kr"), F.abs("amount")
+    posted = postings.select(
+        clean("gateway_ref").alias("gateway_ref"), F.lit(1).alias("posting"), F.lit(0).alias("payment"),
+        F.when(flag == "K", size).when(flag == "D", -size).alias("posted"), F.lit(None).cast("decimal(18,2)").alias("paid"),
+        F.to_date("posted_at").alias("posted_on"), F.lit(None).cast("date").alias("paid_on"))
+    paid = payments.where(clean("status") == "SUCCESS").select(
+        clean("gateway_ref").alias("gateway_ref"), F.lit(0).alias("posting"), F.lit(1).alias("payment"),
+        F.lit(None).cast("decimal(18,2)").alias("posted"), F.col("amount").alias("paid"), F.lit(None).cast("date").alias("posted_on"),
+        F.to_date("date_created").alias("paid_on"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)")
+    sums = posted.unionByName(paid).where("gateway_ref != ''").groupBy("gateway_ref").agg(
+        F.sum("posting").alias("postings"), F.sum("payment").alias("payments"), total("posted").alias("posted_amount"),
+        total("paid").alias("paid_amount"), F.date_diff(F.min("posted_on"), F.min("paid_on")).alias("days_diff"))
+    status = F.when(F.col("postings") == 0, "not_posted").when(F.col("payments") == 0, "not_paid").when(
+        F.col("posted_amount") == F.col("paid_amount"), "matched").otherwise("amount_differs")
+    return sums.withColumn("amount_diff", F.col("posted_amount") - F.col("paid_amount")).withColumn("status", status)

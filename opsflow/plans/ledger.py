@@ -146,6 +146,47 @@ def voucher_revenue_table(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.createDataFrame([], REVENUE_COLUMNS) if days is None else shape(days, REVENUE_COLUMNS)
 
 
+def ledger_balance_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallet postings after which the balance is not what it should be."""
+    return shape(L.balance_breaks(_t(spark, base_dir, "wallet_ledger")),
+                 "id bigint, subscriber_id bigint, posted_at timestamp_ntz, previous_id bigint, expected_balance decimal(38,2), "
+                 "end_balance decimal(18,2), gap decimal(38,2)")
+
+
+BALANCE_CONTINUITY_SQL = """
+WITH p AS (SELECT *, lag(id) OVER w AS previous_id, lag(end_balance) OVER w AS previous_balance FROM wallet_ledger
+           WINDOW w AS (PARTITION BY subscriber_id ORDER BY posted_at, id)),
+e AS (SELECT *, CAST(previous_balance + CASE upper(trim(kd_db_kr)) WHEN 'K' THEN abs(amount) WHEN 'D' THEN -abs(amount) END
+                     AS DECIMAL(38, 2)) AS expected_balance FROM p)
+SELECT id, subscriber_id, posted_at, previous_id, expected_balance, end_balance,
+       CAST(end_balance - expected_balance AS DECIMAL(38, 2)) AS gap
+FROM e WHERE end_balance <> expected_balance
+"""
+
+
+def payment_gateway_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the wallet ledger and the payment gateway say about each reference, and where they differ."""
+    found = L.gateway_reconciliation(_t(spark, base_dir, "wallet_ledger"), _t(spark, base_dir, "payments"))
+    return shape(found, "gateway_ref string, postings bigint, payments bigint, posted_amount decimal(38,2), paid_amount decimal(38,2), "
+                        "amount_diff decimal(38,2), days_diff int, status string")
+
+
+GATEWAY_RECONCILE_SQL = """
+WITH w AS (SELECT upper(trim(gateway_ref)) AS ref, count(*) AS n, min(posted_at) AS t,
+                  coalesce(sum(CASE upper(trim(kd_db_kr)) WHEN 'K' THEN abs(amount) WHEN 'D' THEN -abs(amount) END), 0) AS total
+           FROM wallet_ledger WHERE trim(gateway_ref) <> '' GROUP BY 1),
+p AS (SELECT upper(trim(gateway_ref)) AS ref, count(*) AS n, min(date_created) AS t, coalesce(sum(amount), 0) AS total
+      FROM payments WHERE trim(gateway_ref) <> '' AND upper(trim(status)) = 'SUCCESS' GROUP BY 1),
+j AS (SELECT coalesce(w.ref, p.ref) AS gateway_ref, coalesce(w.n, 0) AS postings, coalesce(p.n, 0) AS payments,
+             CAST(coalesce(w.total, 0) AS DECIMAL(38, 2)) AS posted_amount, CAST(coalesce(p.total, 0) AS DECIMAL(38, 2)) AS paid_amount,
+             CAST(CAST(w.t AS DATE) - CAST(p.t AS DATE) AS INTEGER) AS days_diff FROM w FULL JOIN p ON p.ref = w.ref)
+SELECT gateway_ref, postings, payments, posted_amount, paid_amount, posted_amount - paid_amount AS amount_diff, days_diff,
+       CASE WHEN postings = 0 THEN 'not_posted' WHEN payments = 0 THEN 'not_paid'
+            WHEN posted_amount = paid_amount THEN 'matched' ELSE 'amount_differs' END AS status
+FROM j
+"""
+
+
 def initial_document_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger as JSON documents keyed by id, tagged with the id range of 1,000 that loads each one."""
     ledger = _t(spark, base_dir, "ledger")

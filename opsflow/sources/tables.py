@@ -48,6 +48,10 @@ HOST_OUTPUT = _schema(
     ("conn_id", _S), ("address", _S), ("snapshot_ts", _NTZ), ("command", _S), ("line_no", _I), ("line", _S),
     ("encoding", _S),
 )
+WALLET_LEDGER = _schema(
+    ("id", _L), ("subscriber_id", _L), ("posted_at", _NTZ), ("kd_db_kr", _S), ("amount", _MONEY),
+    ("end_balance", _MONEY), ("gateway_ref", _S),
+)
 PROBES = _schema(("db", _S), ("probe_ts", _NTZ), ("ip", _S), ("errno", _I), ("error", _S))
 WORKFLOWS = _schema(
     ("dag_id", _S), ("is_paused", _B), ("is_active", _B), ("last_parsed_time", _TS), ("fileloc", _S),
@@ -74,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "probes": PROBES,
     "workflows": WORKFLOWS,
     "dag_runs": DAG_RUNS,
+    "wallet_ledger": WALLET_LEDGER,
     "file_inventory": FILE_INVENTORY,
     "job_lineage": JOB_LINEAGE,
     "feed_responses": FEED_RESPONSES,

@@ -9,6 +9,7 @@ from opsflow.functions.text import readable_duration
 from opsflow.operators import access as A
 from opsflow.operators import files as FI
 from opsflow.operators import hosts as H
+from opsflow.operators import ledger as L
 from opsflow.operators import probes as P
 from opsflow.operators import retention as R
 from opsflow.operators import sessions as S
@@ -246,3 +247,15 @@ def test_money_sums_are_exact(spark):
     df = spark.createDataFrame(rows, "trn_date timestamp_ntz, saldo_type string, kd_db_kr string, amount decimal(18,2)")
     r = daily_totals(df).collect()[0]
     assert (r.saldo_type, r.kd_db_kr, r.rows, r.amount_sum, r.null_amounts) == ("SALDO", "D", 3, Decimal("0.30"), 1)
+
+
+def test_balance_breaks_follow_time_not_arrival(spark):
+    """Postings of one subscriber over three days; ids follow arrival. The last one's balance is off by one."""
+    rows = [(4, 1, "2024-03-01 10:00:00", " k", "-5.00", "15.00"), (1, 1, "2024-03-01 09:00:00", "K", "10.00", "10.00"),
+            (2, 1, "2024-03-02 08:00:00", "D", "3.00", "12.00"), (3, 1, "2024-03-02 08:00:00", "D", None, "90.00"),
+            (9, 1, "2024-03-05 08:00:00", "D", "1.00", "90.00"), (5, 2, "2024-03-05 08:00:00", "D", "1.00", "90.00")]
+    table = spark.createDataFrame(rows, "id long, subscriber_id long, posted_at string, kd_db_kr string, amount string, end_balance string")
+    typed = table.withColumns({"posted_at": F.col("posted_at").cast("timestamp_ntz"), "amount": F.col("amount").cast("decimal(18,2)"),
+                               "end_balance": F.col("end_balance").cast("decimal(18,2)")})
+    found = L.balance_breaks(typed).collect()
+    assert [(r.id, r.previous_id, float(r.expected_balance), float(r.gap)) for r in found] == [(9, 3, 89.0, 1.0)]

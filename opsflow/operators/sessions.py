@@ -26,6 +26,11 @@ def distinct_snapshots(sessions: DataFrame) -> DataFrame:
     return sessions.repartition(*SNAPSHOT).dropDuplicates([*SNAPSHOT, "id"])
 
 
+def without_empty_text(sessions: DataFrame) -> DataFrame:
+    """Empty text becomes null, as in snapshots that were read from text files."""
+    return sessions.withColumns({c: F.nullif(F.col(c), F.lit("")) for c, kind in sessions.dtypes if kind == "string"})
+
+
 def is_active(command: Column | None = None, state: Column | None = None) -> Column:
     """Null-safe activity test: not an idle command and not the idle state; null command or state stays active."""
     command = F.col("command") if command is None else command

@@ -51,8 +51,9 @@ def session_digest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def time_by_user_command(spark: SparkSession, base_dir: str) -> DataFrame:
     """Older report: time over 6000 seconds per user and command, labelled ``user - command``."""
+    long = read_table(spark, base_dir, "sessions").where(F.col("time_s") > 6000)  # before the shuffle that drops copies
     return shape(
-        S.time_by_user_command(_snapshots(spark, base_dir)),
+        S.time_by_user_command(S.distinct_snapshots(long)),
         "server string, snapshot_ts timestamp_ntz, user_name string, command string, total_time bigint, label string",
     )
 
@@ -77,21 +78,21 @@ def session_load_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five-minute check: busy users and long-running sessions in one alert table."""
     return shape(
-        S.monitor_alerts(_snapshots(spark, base_dir)),
+        S.monitor_alerts(S.without_empty_text(_active(spark, base_dir))),
         "server string, snapshot_ts timestamp_ntz, kind string, subject string, value bigint",
     )
 
 
 def write_session_monitor(snapshots: DataFrame, alerts_path: str, digest_path: str) -> None:
     """Write the alert table and the per-snapshot digest texts; no intermediate files."""
-    deduped = S.distinct_snapshots(snapshots)
+    deduped = S.distinct_snapshots(S.active_sessions(S.without_empty_text(snapshots)))
     S.monitor_alerts(deduped).write.mode("append").parquet(alerts_path)
     S.session_digest(S.long_running(deduped)).write.mode("append").parquet(digest_path)
 
 
 def session_time_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile of time in state over active sessions, per server."""
-    q = S.time_quantiles(_snapshots(spark, base_dir))
+    q = S.time_quantiles(_active(spark, base_dir))
     out = q.select("server", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
     return shape(out, "server string, n bigint, p50 bigint, p95 bigint, p99 bigint")
 

@@ -13,7 +13,7 @@ from opsflow.operators import retention as R
 from opsflow.plans import access, files, ledger, lineage, probes, retention, sessions
 from opsflow.sources import store
 from opsflow.sources.files import read_lines
-from opsflow.sources.tables import read_table
+from opsflow.sources.tables import SESSIONS, read_table
 
 
 def test_transfer_replaces_an_hour_and_leaves_the_source(spark, small_dir, tmp_path):
@@ -187,6 +187,15 @@ def test_monitor_writes_alerts_and_digests(spark, small_dir, tmp_path):
     assert spark.read.parquet(d).count() == sessions.session_digest(spark, small_dir).count()
 
 
+def test_empty_text_shows_as_missing_in_digests(spark, tmp_path):
+    row = dict.fromkeys(SESSIONS.fieldNames()) | {"server": "s", "snapshot_ts": dt.datetime(2024, 3, 1), "id": 7, "user_name": "u",
+                                                  "command": "Query", "time_s": 4000, "state": ""}
+    a, d = str(tmp_path / "a"), str(tmp_path / "d")
+    for state in ("", None):
+        sessions.write_session_monitor(spark.createDataFrame([tuple((row | {"state": state}).values())], SESSIONS), a, d)
+    assert spark.read.parquet(d).select("digest").distinct().count() == 1
+
+
 def test_status_history_appends_by_name(spark, small_dir, tmp_path):
     path = str(tmp_path / "history")
     classified = probes.probe_classification(spark, small_dir)

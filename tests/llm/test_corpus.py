@@ -140,6 +140,21 @@ def test_token_counts_equal_the_library(docs, texts):
         assert got[i] == len(library.encode(t or "", add_special_tokens=False).ids)
 
 
+def test_runs_without_blanks_are_counted_in_blocks(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    monkeypatch.setattr(token_counts, "RUN_BLOCK", 150)
+    _, run_length = token_counts._lengths_of(path)
+    pick = random.Random(4)
+    alphabets = ["ab", "etaoinshrdlu", "0123456789", "a1.-'s", "日本語の文字列", "\n\t ", "=-_", "😀é'tre", "xyz\n  ", "aaaaaaab"]
+    runs = ["".join(pick.choice(letters) for _ in range(pick.randrange(300, 3000))) for letters in alphabets for _ in range(12)]
+    runs += [c * 2500 for c in "a0= \n'é日"] + ["they'restopped" * 200, "ab<|endoftext|>cd" * 150, "internationalization" * 120]
+    for run in runs:
+        assert run_length(run) == len(library.encode(run, add_special_tokens=False).ids), run[:40]
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, texts):
     from sentencepiece import SentencePieceProcessor
 

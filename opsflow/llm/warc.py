@@ -5,11 +5,12 @@ several pages share is stored once; the other pages get revisit records that ref
 
 Reading is the data source ``warc`` (:class:`WarcDataSource`): one partition for each group of files, filters on the
 record type and other headers pushed into the reader, which parses headers first and steps over the blocks of records
-that no filter lets through.
+that no filter lets through. Archives compressed with gzip, as a whole or record by record, read like plain ones.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator, Sequence
 
@@ -29,6 +30,8 @@ SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_length long, pay
 #: Bytes of archive files read by one task, unless a single file is larger.
 PARTITION_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
+#: About what a record takes besides its payload.
+_HEADER_BYTES = 500
 
 
 def sha1_base32(text: Column) -> Column:
@@ -39,8 +42,10 @@ def sha1_base32(text: Column) -> Column:
 
 
 def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                min_shared_bytes: int = 0, records_per_file: int = 100_000) -> None:
-    """Write one record for each row of ``pages`` to new files below ``path``.
+                min_shared_bytes: int = 0, file_bytes: int = 256 << 20, compression: str = "none") -> None:
+    """Write one record for each row of ``pages`` to new files below ``path``, with ``compression`` "gzip" compressed ones.
+
+    A file ends after as many records as take about ``file_bytes`` bytes at the average size of a page.
 
     Of the pages with equal payloads of at least ``min_shared_bytes`` bytes, the one with the largest id is the response
     (each of its rows, if it is repeated) and the others revisit it. A null text is an empty payload, a page without url
@@ -65,8 +70,9 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
     lines = [F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value, F.lit(EOL))).otherwise("")
              for name, value in header]
     record = F.concat(F.lit(f"WARC/1.1{EOL}"), *lines, F.lit(EOL), block)
-    page.select(record.alias("value")).write.option("lineSep", EOL + EOL).option(
-        "maxRecordsPerFile", records_per_file).text(path)
+    average = pages.agg(F.avg(F.coalesce(F.octet_length(html), F.lit(0)))).first()[0] or 0
+    page.select(record.alias("value")).write.option("lineSep", EOL + EOL).option("compression", compression).option(
+        "maxRecordsPerFile", max(int(file_bytes / (average + _HEADER_BYTES)), 1)).text(path)
 
 
 def _record_id(page_id: Column) -> Column:
@@ -140,7 +146,7 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as raw:
-                for row in self._records(io.BufferedReader(raw, 1 << 20)):
+                for row in self._records(_plain(raw)):
                     rows.append(row)
                     size += len(row[-1] or b"") + 200
                     if size >= _BATCH_BYTES:
@@ -172,6 +178,12 @@ class WarcReader(DataSourceReader):
             yield (*row, None if known is None else int(known), payload)
 
 
+def _plain(raw) -> io.BufferedReader:
+    """The file's bytes as they were before compression, if any."""
+    file = io.BufferedReader(raw, 1 << 20)
+    return io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 20) if file.peek(2)[:2] == b"\x1f\x8b" else file
+
+
 def _fields(file: io.BufferedReader) -> dict[str, str]:
     """Header lines up to the blank line, by lower-case name."""
     fields = {}

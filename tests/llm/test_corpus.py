@@ -1,5 +1,6 @@
 """Corpus operators against brute force, libraries and round trips, on small rows made up here."""
 
+import gzip
 import os
 import random
 import re
@@ -217,6 +218,23 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, path, payload=False).filter("payload IS NOT NULL").count() == 0
 
 
+def test_compressed_archives_read_like_plain_ones(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"u{i}", "same" if i % 3 else f"<p>é {i}</p>\r\n" * i) for i in range(60)],
+                                  "page_id long, url string, html string")
+    plain, packed, by_record = str(tmp_path / "plain"), str(tmp_path / "packed"), tmp_path / "by_record"
+    warc.write_pages(pages, plain, file_bytes=20_000)
+    warc.write_pages(pages, packed, compression="gzip")
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <r%d>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    by_record.mkdir()
+    (by_record / "x.warc.gz").write_bytes(b"".join(gzip.compress(record % i) for i in range(5)))
+    want = {tuple(r) for r in warc.read_archives(spark, plain).collect()}
+    assert len(want) == 60 and {tuple(r) for r in warc.read_archives(spark, packed).collect()} == want
+    assert warc.read_archives(spark, packed).filter("record_type = 'revisit'").count() == 39
+    assert [(r.record_id, bytes(r.payload)) for r in warc.read_archives(spark, str(by_record)).collect()] == [
+        (f"<r{i}>", b"abc") for i in range(5)]
+    assert len([f for f in os.listdir(plain) if f.startswith("part-")]) > 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(2)
     rows = []

@@ -54,7 +54,7 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every page to web archives and report what reading them back gives: size, digest and kind of record."""
     path = scratch_dir(spark, "archives")
-    warc.write_pages(_read(spark, base_dir, "pages"), path)
+    warc.write_pages(_read(spark, base_dir, "pages"), path, compression="gzip")
     record = warc.read_archives(spark, path)
     digest = F.when(F.col("record_type") == "response", warc.sha1_base32(F.col("payload"))).otherwise(
         F.substring_index("payload_digest", ":", -1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsflow.functions.time import floor_minutes, ntz
@@ -60,3 +60,33 @@ def as_documents(df: DataFrame, key: str = "id") -> DataFrame:
     others = [c for c in df.columns if c != key]
     doc = F.to_json(F.struct(*others), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return df.select(F.col(key).alias("doc_id"), doc.alias("doc"))
+
+
+def unfinished_slots(runs: DataFrame) -> DataFrame:
+    """Stretches of each workflow's schedule that never succeeded, as ranges to run again.
+
+    The schedule's period is the most frequent gap between scheduled runs (the shortest of equally frequent ones); longer gaps hold
+    missed slots. They are counted, not listed, and belong to the stretch that the slot before them is in: a stretch is told by
+    the number of finished slots before it. Days are ordered on their own first, so that no task orders all runs of one workflow.
+    """
+    day, by_time = ["dag_id", "_day"], Window.partitionBy("dag_id", "_day").orderBy("at")
+    slots = runs.where(F.col("run_id").startswith("scheduled__")).groupBy("dag_id", F.unix_micros("execution_date").alias("at")).agg(
+        F.coalesce(F.max(F.col("state") == "success"), F.lit(False)).cast("int").alias("_done"))
+    slots = slots.withColumn("_day", F.expr("at div 86400000000"))
+    by_day = Window.partitionBy("dag_id").orderBy("_day")
+    days = slots.groupBy(*day).agg(F.min("at").alias("_first"), F.sum("_done").alias("_finished")).select(
+        *day, F.lead("_first").over(by_day).alias("_next_day"),
+        (F.sum("_finished").over(by_day) - F.col("_finished")).alias("_earlier"))
+    slots = slots.join(days, day).select(
+        "dag_id", "at", "_done", (F.coalesce(F.lead("at").over(by_time), "_next_day") - F.col("at")).alias("_gap"),
+        (F.col("_earlier") + F.sum("_done").over(by_time)).alias("_stretch"))
+    period = slots.where("_gap IS NOT NULL").groupBy("dag_id", "_gap").count().groupBy("dag_id").agg(
+        F.max_by("_gap", F.struct("count", -F.col("_gap"))).alias("_period"))
+    # whole periods that end before the next run does start
+    slots = slots.join(period, "dag_id", "left").withColumn("_missed", F.coalesce(F.expr("(_gap - 1) div _period"), F.lit(0)))
+    open_slots = slots.where("_done = 0 OR _missed > 0")
+    start = F.col("at") + F.when(F.col("_done") == 1, F.col("_period")).otherwise(0)
+    stop = F.col("at") + F.col("_missed") * F.coalesce("_period", F.lit(0))
+    return open_slots.groupBy("dag_id", "_stretch").agg(
+        F.timestamp_micros(F.min(start)).alias("first_slot"), F.timestamp_micros(F.max(stop)).alias("last_slot"),
+        F.sum(1 - F.col("_done") + F.col("_missed")).alias("slots"), F.sum("_missed").alias("missed"))

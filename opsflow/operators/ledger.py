@@ -176,3 +176,20 @@ def gateway_reconciliation(postings: DataFrame, payments: DataFrame) -> DataFram
     status = F.when(F.col("postings") == 0, "not_posted").when(F.col("payments") == 0, "not_paid").when(
         F.col("posted_amount") == F.col("paid_amount"), "matched").otherwise("amount_differs")
     return sums.withColumn("amount_diff", F.col("posted_amount") - F.col("paid_amount")).withColumn("status", status)
+
+
+def daily_liability(postings: DataFrame) -> DataFrame:
+    """Sum of all subscribers' balances at the end of each day that has postings, with those who have a balance or owe one.
+
+    A balance holds until the subscriber's next posting. So only days on which a subscriber posts are kept, each as the change
+    from the balance before; the totals are running sums over one row for each day.
+    """
+    day_end = postings.where(F.col("end_balance").isNotNull()).groupBy("subscriber_id", F.to_date("posted_at").alias("day")).agg(
+        F.max_by("end_balance", F.struct("posted_at", "id")).cast(MONEY_SUM).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("subscriber_id").orderBy("day"))
+    change = day_end.withColumn("before", before).groupBy("day").agg(
+        F.count_if(F.col("before").isNull()).alias("subscribers"),
+        F.sum(F.col("now") - F.coalesce("before", F.lit(0))).cast(MONEY_SUM).alias("total_balance"),
+        F.sum((F.col("now") < 0).cast("int") - F.coalesce(F.col("before") < 0, F.lit(False)).cast("int")).alias("overdrawn"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return change.select("day", *[F.sum(c).over(so_far).alias(c) for c in ("subscribers", "total_balance", "overdrawn")])

@@ -290,3 +290,19 @@ FROM sync_cursors
 MIRROR_STREAM_SQL = """
 SELECT id, amount, date_modified FROM ledger
 """
+
+
+def wallet_liability_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the company owes its subscribers at the end of each day: the sum of all wallet balances."""
+    return shape(L.daily_liability(_t(spark, base_dir, "wallet_ledger")),
+                 "day date, subscribers bigint, total_balance decimal(38,2), overdrawn bigint")
+
+
+WALLET_LIABILITY_SQL = """
+WITH p AS (SELECT *, CAST(posted_at AS DATE) AS posted_on FROM wallet_ledger WHERE end_balance IS NOT NULL),
+e AS (SELECT subscriber_id, posted_on, last(end_balance ORDER BY posted_at, id) AS balance FROM p GROUP BY ALL),
+d AS (SELECT DISTINCT posted_on AS day FROM p),
+b AS (SELECT day, subscriber_id, arg_max(balance, posted_on) AS balance FROM d JOIN e ON posted_on <= day GROUP BY ALL)
+SELECT day, count(*) AS subscribers, CAST(sum(balance) AS DECIMAL(38, 2)) AS total_balance, count(*) FILTER (balance < 0) AS overdrawn
+FROM b GROUP BY day
+"""

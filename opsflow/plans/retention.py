@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from opsflow.functions.frames import shape
 from opsflow.functions.time import utc_date
 from opsflow.operators import retention as R
+from opsflow.operators.intervals import unfinished_slots
 from opsflow.session import scratch_dir
 from opsflow.sources import store
 from opsflow.sources.tables import SCHEMAS, read_table
@@ -105,6 +106,12 @@ def dag_run_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def workflow_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of scheduled times to run again per workflow: those skipped by the scheduler and those that never succeeded."""
+    return shape(unfinished_slots(read_table(spark, base_dir, "dag_runs")),
+                 "dag_id string, first_slot timestamp, last_slot timestamp, slots bigint, missed bigint")
+
+
 def dag_run_duration_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 95th percentile run duration per workflow."""
     return shape(
@@ -290,3 +297,18 @@ SELECT dag_id, CAST(execution_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*)
                  / count(*) FILTER (WHERE state IN ('failed', 'success')) END AS failure_rate
 FROM dag_runs GROUP BY 1, 2
 """
+
+BACKFILL_PLAN_SQL = """
+WITH s AS (SELECT dag_id, epoch_us(execution_date) AS slot, bool_or(coalesce(state = 'success', false)) AS done
+           FROM dag_runs WHERE starts_with(run_id, 'scheduled__') GROUP BY ALL),
+g AS (SELECT *, lead(slot) OVER (PARTITION BY dag_id ORDER BY slot) - slot AS gap FROM s),
+p AS (SELECT dag_id, gap AS period FROM g WHERE gap IS NOT NULL GROUP BY dag_id, gap
+      QUALIFY row_number() OVER (PARTITION BY dag_id ORDER BY count(*) DESC, gap) = 1),
+a AS (SELECT dag_id, slot, done, 0 AS missed FROM s UNION ALL
+      SELECT dag_id, unnest(range(slot + period, slot + gap, period)), false, 1 FROM g JOIN p USING (dag_id) WHERE gap > period),
+n AS (SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY slot) - row_number() OVER (PARTITION BY dag_id, done ORDER BY slot) AS part
+      FROM a)
+SELECT dag_id, make_timestamp(min(slot)) AS first_slot, make_timestamp(max(slot)) AS last_slot, count(*) AS slots,
+       CAST(sum(missed) AS BIGINT) AS missed
+FROM n WHERE NOT done GROUP BY dag_id, part
+"""

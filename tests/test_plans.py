@@ -10,6 +10,8 @@ EXTRA = [access.access_distinct_ips_approx, sessions.session_time_quantiles_appr
          retention.dag_run_duration_quantiles_approx, ledger.initial_document_load]
 JOBS = [job for job, _ in CASES if job not in (mirror.mirror_sync, mirror.mirror_sync_compat,
                                                sessions.delimited_round_trip)] + EXTRA
+#: Running totals over a result of one row for each day.
+DAILY_TOTALS = [ledger.wallet_liability_daily]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin"]
 
@@ -52,7 +54,7 @@ def test_plan_shape(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     for op in FORBIDDEN:
         assert op not in plan, op
-    assert not global_windows(plan), "window over the whole data set"
+    assert job in DAILY_TOTALS or not global_windows(plan), "window over the whole data set"
 
 
 def test_cursor_marks_reach_the_scan(spark, small_dir):

@@ -9,6 +9,7 @@ from opsflow.functions.text import readable_duration
 from opsflow.operators import access as A
 from opsflow.operators import files as FI
 from opsflow.operators import hosts as H
+from opsflow.operators import intervals as I
 from opsflow.operators import ledger as L
 from opsflow.operators import probes as P
 from opsflow.operators import retention as R
@@ -259,3 +260,32 @@ def test_balance_breaks_follow_time_not_arrival(spark):
                                "end_balance": F.col("end_balance").cast("decimal(18,2)")})
     found = L.balance_breaks(typed).collect()
     assert [(r.id, r.previous_id, float(r.expected_balance), float(r.gap)) for r in found] == [(9, 3, 89.0, 1.0)]
+
+
+def test_balances_hold_until_the_next_posting(spark):
+    at = lambda day, hour=1: dt.datetime(2024, 3, day, hour)
+    rows = [(1, 7, at(1), Decimal("5.00")), (2, 7, at(1, 2), Decimal("-3.00")), (3, 8, at(2), Decimal("10.00")), (4, 7, at(4), Decimal("1.00")),
+            (5, 9, at(3), None), (7, 8, at(5), Decimal("-2.00")), (6, 8, at(5), Decimal("9.00"))]
+    got = L.daily_liability(spark.createDataFrame(rows, "id long, subscriber_id long, posted_at timestamp_ntz, end_balance decimal(18,2)"))
+    assert sorted((r.day.day, r.subscribers, float(r.total_balance), r.overdrawn) for r in got.collect()) == [
+        (1, 1, -3.0, 1), (2, 2, 7.0, 1), (4, 2, 11.0, 0), (5, 2, -1.0, 1)]
+
+
+def test_recovery_points_skip_unusable_backups(spark):
+    store = lambda host, day, size, bk="bk1": (bk, f"/backup/{host}/backup_2024-{day}.tar.gz", False, size)
+    zipped = lambda host, day, size: (host, f"/tmpdir/mariabackup/zip/backup_2024-{day}.tar.gz", False, size)
+    rows = [store("a", "02-28", 5), store("a", "03-01", 5), zipped("a", "03-01", 6), store("a", "03-02", 5), zipped("a", "03-02", 9),
+            store("a", "03-02", 9, "bk2"), store("b", "02-29", None), zipped("b", "02-29", None), store("a", "02-30", 5), store("c", "03-01", 1)]
+    got = FI.recovery_points(spark.createDataFrame(rows, "host string, path string, is_dir boolean, size long")).collect()
+    ages = {h: [r.age_days for r in sorted(got, key=lambda r: r.day) if r.host == h] for h in "abc"}
+    assert ages == {"a": [0, 1, 2, 0], "b": [None] * 4, "c": [None, None, 0, 1]}
+
+
+def test_stretches_to_run_again(spark):
+    run = lambda hour, state, dag="d", kind="scheduled": (dag, T0 + dt.timedelta(hours=hour), f"{kind}__{hour}", state)
+    rows = [run(0, "success"), run(1, "failed"), run(1, None), run(2, "success"), run(3, "failed"), run(3, "success"), run(6, "failed"),
+            run(7, "success"), run(19, "success"), run(20, "running"), run(21, "success", kind="manual"), run(0, "failed", "once")]
+    got = I.unfinished_slots(spark.createDataFrame(rows, "dag_id string, execution_date timestamp, run_id string, state string"))
+    hours = lambda t: (t - T0).total_seconds() / 3600
+    assert sorted((r.dag_id, hours(r.first_slot), hours(r.last_slot), r.slots, r.missed) for r in got.collect()) == [
+        ("d", 1, 1, 1, 0), ("d", 4, 6, 3, 2), ("d", 8, 18, 11, 11), ("d", 20, 20, 1, 0), ("once", 0, 0, 1, 0)]

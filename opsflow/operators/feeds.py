@@ -60,14 +60,10 @@ def combined_feed(lines: DataFrame) -> DataFrame:
     ordered = cut_lineage(parts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "_part", F.spark_partition_id()))
     sizes = sorted((r["_part"], r["count"]) for r in ordered.groupBy("_part").count().collect())
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for part, count in sizes:
-        offsets[part] = running
+        offsets.append((part, running))
         running += count
-    offset_map = F.create_map(*[x for kv in offsets.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]) if offsets \
-        else F.create_map().cast("map<int,bigint>")
+    before = ordered.sparkSession.createDataFrame(offsets, "_part int, _before long")
     local = ordered.withColumn("_i", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    return local.select(
-        (F.coalesce(F.element_at(offset_map, F.col("_part")), F.lit(0)) + F.col("_i")).cast("long").alias("seq"),
-        "part", "line",
-    )
+    return local.join(F.broadcast(before), "_part").select((F.col("_before") + F.col("_i")).alias("seq"), "part", "line")

@@ -59,7 +59,8 @@ u AS (SELECT {_HOST_DAY}, max(use_pct) AS max_use_pct FROM ({hosts.DISK_USAGE_PA
 a AS (SELECT {_HOST_DAY}, count(*) AS disk_alerts FROM ({hosts.DISK_USAGE_ALERT_SQL}) GROUP BY ALL),
 c AS (SELECT {_HOST_DAY}, count(*) AS degraded_checks FROM ({hosts.CLUSTER_MEMBERSHIP_ALERT_SQL}) WHERE degraded GROUP BY ALL),
 k AS (SELECT host, day FROM p UNION SELECT host, day FROM s UNION SELECT {_HOST_DAY} FROM host_output)
-SELECT host, day, coalesce(probes, 0) AS probes, coalesce(failed_probes, 0) AS failed_probes, peak_sessions, coalesce(long_running, 0) AS long_running, max_use_pct,
+SELECT host, day, coalesce(probes, 0) AS probes, coalesce(failed_probes, 0) AS failed_probes, peak_sessions,
+       coalesce(long_running, 0) AS long_running, max_use_pct,
        coalesce(disk_alerts, 0) AS disk_alerts, coalesce(degraded_checks, 0) AS degraded_checks
 FROM k LEFT JOIN p USING (host, day) LEFT JOIN s USING (host, day) LEFT JOIN l USING (host, day) LEFT JOIN u USING (host, day)
 LEFT JOIN a USING (host, day) LEFT JOIN c USING (host, day)

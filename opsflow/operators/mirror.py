@@ -231,9 +231,11 @@ def advance_cursors(cursors: DataFrame, marks: DataFrame, now: str, mode: str =
 
 
 def row_digest(columns: list[str]) -> Column:
-    """SHA-256 of the columns, each with its length, so that neither nulls nor shifted text can look alike."""
+    """The first 16 bytes of the SHA-256 of the columns, each with its length, so that neither nulls nor shifted text can look
+    alike. As bytes they take a quarter of the digest's hex text wherever rows are compared."""
     texts = [F.col(f"`{c}`").cast("string") for c in columns]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    digest = F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    return F.unhex(F.substring(digest, 1, 32))
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -121,8 +121,11 @@ def commit(
             some = [v for v in places if places[v] == place]
             rows = df if len(some) == len(places) else df.where(F.col(column).isin(some))
             folder = f"{place}/{prefix}split"
-            rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                column).parquet(f"{root}/{folder}")
+            if len(some) == 1:  # nothing to split, so the rows are written where they are
+                rows.drop(column).write.mode("overwrite").parquet(f"{root}/{folder}/{column}={some[0]}")
+            else:
+                rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    column).parquet(f"{root}/{folder}")
             folders |= {f"{prefix}{column}={v}": f"{folder}/{column}={v}" for v in some}
     tmp = Path(f"{root}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)

@@ -187,3 +187,19 @@ def test_reconcile_null_safe(spark):
     tgt = spark.createDataFrame([(1, None, "a"), (2, "x", "B"), (3, "y", "q"), (5, "w", "w")], "id long, p string, q string")
     got = {(r.id, r.status) for r in M.reconcile(src, tgt, "id").collect()}
     assert got == {(2, "different"), (3, "different"), (4, "missing"), (5, "extra")}
+
+
+def test_rows_of_a_single_range_are_written_where_they_are(spark, tmp_path):
+    """Three tasks write three files: no row moves to another task first."""
+    root = str(tmp_path / "t")
+    rows = spark.range(0, 30, numPartitions=3)
+    assert ranges.merge(spark, root, rows, "id", lambda old, new: M.upsert(old, new, "id")) == [ranges.LOWEST]
+    written = ranges.read(spark, root)
+    assert written.columns == ["id"] and sorted(r.id for r in written.collect()) == list(range(30))
+    assert len(written.inputFiles()) == 3
+
+
+def test_row_digests_are_short_and_tell_nulls_and_shifted_text_apart(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), ("", None), (None, None)], "x string, y string")
+    digests = [bytes(r[0]) for r in rows.select(M.row_digest(["x", "y"])).collect()]
+    assert len(set(digests)) == 6 and {len(d) for d in digests} == {16}

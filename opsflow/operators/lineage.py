@@ -14,6 +14,8 @@ from opsflow.session import cut_lineage
 
 URN_PREFIX = "urn:li:dataset:(urn:li:dataPlatform:"
 DEFAULT_ENV = "PROD"
+#: Rows that one task of the closure's joins makes, about.
+TASK_ROWS = 250_000
 
 
 def dataset_urn(entry: Column) -> Column:
@@ -48,28 +50,38 @@ def job_datasets(job_lineage: DataFrame, side: str) -> DataFrame:
     return job_lineage.select("job", F.explode(F.array_distinct(_urns(side))).alias("urn"))
 
 
-def downstream_closure(edges: DataFrame) -> DataFrame:
+def downstream_closure(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """All (source, target) pairs joined by a path of one or more edges, with the shortest path length.
 
-    Path doubling: a path is put together from two halves, of which the longer one was found, or shortened, in the round before.
-    So each round joins only those paths with the known ones, and paths of any length are complete after about the logarithm of
-    the longest one.
+    Path doubling: once all shortest paths of up to ``reach`` edges are known, each one of up to twice that is a known path of
+    exactly ``reach`` edges continued by a known path. So each round joins only those, a length once found is final, and paths of
+    any length are complete after about the logarithm of the longest one.
+
+    A few paths can be continued in very many ways. So each round first counts the rows that its join will make, and joins in as
+    many tasks as leave about ``task_rows`` of them to each.
     """
     pair = ["source_urn", "target_urn"]
-    paths = cut_lineage(edges.select(*pair, F.lit(1).alias("hops"), F.lit(True).alias("_fresh")).distinct())
-    while not paths.where("_fresh").isEmpty():
-        fresh, older = paths.where("_fresh"), paths.where("NOT _fresh")
-        found = _joined(fresh, paths).unionByName(_joined(older, fresh)).groupBy(*pair).agg(F.min("hops").alias("_found"))
-        shorter = F.coalesce(F.col("_found") < F.col("hops"), F.col("hops").isNull())
-        paths = cut_lineage(paths.drop("_fresh").join(found, pair, "full").select(
-            *pair, F.least("hops", "_found").alias("hops"), shorter.alias("_fresh")))
-    return paths.drop("_fresh")
+    paths = cut_lineage(edges.select(*pair, F.lit(1).alias("hops")).distinct())
+    reach = 1
+    while rows := _joined_rows(paths.where(F.col("hops") == reach), paths):
+        joined = _joined(paths.where(F.col("hops") == reach), paths, 1 + rows // task_rows)
+        found = joined.groupBy(*pair).agg(F.min("hops").alias("_found"))
+        paths = cut_lineage(paths.join(found, pair, "full").select(*pair, F.coalesce("hops", "_found").alias("hops")))
+        reach *= 2
+    return paths
+
+
+def _joined_rows(first: DataFrame, second: DataFrame) -> int:
+    """How many rows ``_joined`` makes: per dataset, the paths that end there times those that start there."""
+    ends = first.groupBy(F.col("target_urn").alias("urn")).agg(F.count("*").alias("_in"))
+    starts = second.groupBy(F.col("source_urn").alias("urn")).agg(F.count("*").alias("_out"))
+    return ends.join(starts, "urn").agg(F.sum(F.col("_in") * F.col("_out"))).first()[0] or 0
 
 
-def _joined(first: DataFrame, second: DataFrame) -> DataFrame:
+def _joined(first: DataFrame, second: DataFrame, tasks: int) -> DataFrame:
     """Paths of ``first`` continued by those of ``second``."""
     onward = second.select(F.col("source_urn").alias("target_urn"), F.col("target_urn").alias("_end"), F.col("hops").alias("_more"))
-    return first.join(onward, "target_urn").select(
+    return first.repartition(tasks, "target_urn").join(onward.repartition(tasks, "target_urn"), "target_urn").select(
         "source_urn", F.col("_end").alias("target_urn"), (F.col("hops") + F.col("_more")).alias("hops"))
 
 

@@ -95,3 +95,19 @@ def test_closure_and_levels_of_a_long_chain_are_complete(spark):
     edges = spark.createDataFrame([(f"d{i:02}", f"d{i + 1:02}") for i in range(24)], "source_urn string, target_urn string")
     got = {(r.source_urn, r.target_urn, r.hops) for r in downstream_closure(edges).collect()}
     assert got == {(f"d{i:02}", f"d{j:02}", j - i) for i in range(25) for j in range(i + 1, 25)}
+
+
+def test_closure_joins_in_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    """Forty datasets feed a shared one, and forty come from it: 1,600 paths out of 80 edges."""
+    edges = [(f"in{i}", "hub") for i in range(40)] + [("hub", f"out{i}") for i in range(40)]
+    joined, tasks = LN._joined, []
+
+    def counted(first, second, n):
+        tasks.append(n)
+        return joined(first, second, n)
+
+    monkeypatch.setattr(LN, "_joined", counted)
+    found = LN.downstream_closure(spark.createDataFrame(edges, "source_urn string, target_urn string"), task_rows=100)
+    want = {(s, t, 1) for s, t in edges} | {(f"in{i}", f"out{j}", 2) for i in range(40) for j in range(40)}
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert tasks == [17]
